@@ -23,12 +23,12 @@ def type_of(v: Column) -> Column:
 
 
 def field(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path)
+    return F.try_variant_get(v, path, "variant")
 
 
 def string_field(v: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else NULL."""
-    value = F.try_variant_get(v, path)
+    value = F.try_variant_get(v, path, "variant")
     return F.when(type_of(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
@@ -45,7 +45,7 @@ def is_object(v: Column) -> Column:
 def usable_response(v: Column) -> Column:
     """A document is usable when its status is a non-zero integer (or a string of
     ASCII digits that is not all zeros) and its ``regeocode`` is a non-empty object."""
-    status = F.try_variant_get(v, "$.status")
+    status = F.try_variant_get(v, "$.status", "variant")
     kind = type_of(status)
     text = F.try_variant_get(status, "$", "string")
     digits_ok = text.rlike(r"^[0-9]+$") & ~text.rlike(r"^0+$")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.operators import enrich, reports
+from adpulse.operators import enrich, reports, sketches
 from adpulse.sources.dictionaries import app_dictionary
 from adpulse.sources.tables import read_ad_log, read_table
 
@@ -77,3 +77,15 @@ def app_name_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_dict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """App dictionary entries, the latest line winning per app ID."""
     return app_dictionary(read_table(spark, data_dir, "app_dict_lines"))
+
+
+def approx_reach_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_reach(read_ad_log(spark, data_dir), ["appid"])
+
+
+def approx_reach_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_reach(read_ad_log(spark, data_dir), ["provincename", "cityname"])
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.top_keywords(read_ad_log(spark, data_dir))

@@ -1,12 +1,12 @@
 -- Funnel by raw carrier name under the core rules.
 SELECT ispname,
-  CAST(count_if(requestmode = 1 AND processnode >= 1) AS BIGINT) AS ct_initial_request,
+  CAST(count_if(coalesce(requestmode = 1 AND processnode >= 1, false)) AS BIGINT) AS ct_initial_request,
   CAST(0 AS BIGINT) AS ct_valid_request,
   CAST(0 AS BIGINT) AS ct_ad_request,
-  CAST(count_if(iseffective = 1 AND isbilling = 1 AND isbid = 1) AS BIGINT) AS ct_join_bidding,
-  CAST(count_if(iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1 AND adorderid <> 0) AS BIGINT) AS ct_success_bidding,
-  CAST(count_if(requestmode = 2 AND iseffective = 1) AS BIGINT) AS ct_show,
-  CAST(count_if(requestmode = 3 AND iseffective = 1) AS BIGINT) AS ct_click,
+  CAST(count_if(coalesce(iseffective = 1 AND isbilling = 1 AND isbid = 1, false)) AS BIGINT) AS ct_join_bidding,
+  CAST(count_if(coalesce(iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1 AND adorderid <> 0, false)) AS BIGINT) AS ct_success_bidding,
+  CAST(count_if(coalesce(requestmode = 2 AND iseffective = 1, false)) AS BIGINT) AS ct_show,
+  CAST(count_if(coalesce(requestmode = 3 AND iseffective = 1, false)) AS BIGINT) AS ct_click,
   coalesce(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1 AND adorderid <> 0 THEN winprice END), 0) / 1000.0 AS winprice,
   coalesce(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1 AND adorderid <> 0 THEN adpayment END), 0) / 1000.0 AS adpayment
 FROM ad_log

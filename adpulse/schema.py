@@ -123,3 +123,27 @@ DAILY_STORE_SCHEMA = T.StructType(
         T.StructField("day", T.StringType(), True),
     ]
 )
+
+
+def _funnel_store_schema(keys: list[T.StructField]) -> T.StructType:
+    counts = [
+        T.StructField(name, T.LongType())
+        for name in (
+            "ct_initial_request",
+            "ct_valid_request",
+            "ct_ad_request",
+            "ct_join_bidding",
+            "ct_success_bidding",
+            "ct_show",
+            "ct_click",
+        )
+    ]
+    money = [T.StructField(name, T.DoubleType()) for name in ("winprice", "adpayment")]
+    return T.StructType(keys + counts + money)
+
+
+# Running funnel stores kept by the streaming jobs.
+REGION_FUNNEL_SCHEMA = _funnel_store_schema(
+    [T.StructField("provincename", T.StringType()), T.StructField("cityname", T.StringType())]
+)
+HOURLY_FUNNEL_SCHEMA = _funnel_store_schema([T.StructField("hour", T.TimestampNTZType())])

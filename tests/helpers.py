@@ -21,3 +21,12 @@ def rows_of(df) -> list[tuple]:
 
 def bag(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def assert_same_rows(got, expected) -> None:
+    """Same bag of rows, columns matched by name, floats rounded."""
+    cols = sorted(expected.columns)
+    assert sorted(got.columns) == cols
+    a, b = rows_of(got.select(*cols)), rows_of(expected.select(*cols))
+    assert len(a) == len(b)
+    assert a == b

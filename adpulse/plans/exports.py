@@ -10,7 +10,7 @@ from adpulse.operators import stores
 from adpulse.operators.reports import region_counts
 from adpulse.session import new_work_folder
 from adpulse.sources.dictionaries import app_dictionary
-from adpulse.sources.exports import read_partitioned_json, write_partitioned_json
+from adpulse.sources.exports import append_jdbc, read_jdbc, read_partitioned_json, write_partitioned_json
 from adpulse.sources.tables import read_ad_log, read_table
 from adpulse.sources.versioned import VersionedTable
 
@@ -43,6 +43,32 @@ def region_counts_json_export(spark: SparkSession, data_dir: str, target: str |
     return read_partitioned_json(spark, target, REGION_COUNT_SCHEMA, keys)
 
 
+# Database types of the region count table's string columns.
+REGION_COUNT_COLUMN_TYPES = "provincename VARCHAR(1024), cityname VARCHAR(1024)"
+
+
+def region_counts_jdbc_append(
+    spark: SparkSession, data_dir: str, url: str, table: str, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Append province and city counts to a SQL table (created when absent) and
+    return the table as read back. Each run appends, so a second run doubles
+    every count group."""
+    counts = region_counts(read_ad_log(spark, data_dir))
+    append_jdbc(counts, url, table, properties, REGION_COUNT_COLUMN_TYPES)
+    return read_jdbc(spark, url, table, properties).select(
+        F.col("ct").cast("long"), "provincename", "cityname"
+    )
+
+
+def jdbc_report_read(
+    spark: SparkSession, url: str, table: str, min_ct: int = 100, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Stored province and city counts with ``ct >= min_ct``; the comparison is
+    pushed into the database query, so only matching rows leave the database."""
+    stored = read_jdbc(spark, url, table, properties)
+    return stored.where(F.col("ct") >= F.lit(min_ct)).select(F.col("ct").cast("long"), "provincename", "cityname")
+
+
 def app_dict_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The app registry after upserting the dictionary file, published as a new version."""
     table = VersionedTable(spark, root or new_work_folder(spark, "app_registry"), REGISTRY_SCHEMA)

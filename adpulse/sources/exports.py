@@ -30,9 +30,28 @@ def read_partitioned_json(spark: SparkSession, target: str, schema: T.StructType
     return df.select(*[f.name for f in schema.fields])
 
 
-def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Append ``df`` to a SQL table, which the database creates when it is absent."""
-    df.write.jdbc(url=url, table=table, mode="append", properties=properties or {})
+def append_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    column_types: str | None = None,
+) -> None:
+    """Append ``df`` to a SQL table, created when it is absent.
+
+    ``column_types`` (for example ``"provincename VARCHAR(256)"``) sets the
+    database types of columns when the table is created; without it some
+    databases store strings as CLOB, which their filters cannot compare.
+    """
+    writer = df.write.mode("append")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url=url, table=table, properties=properties or {})
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """A SQL table as a DataFrame; simple filters on it are pushed to the database."""
+    return spark.read.jdbc(url=url, table=table, properties=properties or {})
 
 
 def read_jdbc_where(

@@ -70,22 +70,20 @@ def ingest_rejects(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     value = F.col(value_col)
     fields = _fields(value)
-    bad_terms = []
-    for pos, (name, kind) in enumerate(AD_LOG_COLUMNS):
-        if kind == "string":
-            continue
-        raw = F.get(fields, pos)
-        parsed = parse_int(raw) if kind == "int" else parse_double(raw)
-        bad_terms.append(F.when((raw != F.lit("")) & parsed.isNull(), 1).otherwise(0))
-    bad_count = bad_terms[0]
-    for term in bad_terms[1:]:
-        bad_count = bad_count + term
+
+    def bad_in(kind: str, parse) -> Column:
+        # Count the non-empty fields of this type at their positions that fail to parse.
+        positions = F.array(*[F.lit(pos) for pos, (_, k) in enumerate(AD_LOG_COLUMNS) if k == kind])
+        return F.size(
+            F.filter(positions, lambda pos: (F.get(fields, pos) != F.lit("")) & parse(F.get(fields, pos)).isNull())
+        )
+
+    bad_count = bad_in("int", parse_int) + bad_in("double", parse_double)
+    complete = _is_complete(value)
     judged = lines.select(
         *[c for c in lines.columns if c != value_col],
-        F.when(~_is_complete(value), F.lit("too_few_fields"))
-        .when(bad_count > 0, F.lit("bad_number"))
-        .alias("reason"),
-        F.when(~_is_complete(value), F.lit(0)).otherwise(bad_count).cast("int").alias("bad_fields"),
+        F.when(~complete, F.lit("too_few_fields")).when(bad_count > 0, F.lit("bad_number")).alias("reason"),
+        F.when(~complete, F.lit(0)).otherwise(bad_count).cast("int").alias("bad_fields"),
     )
     return judged.where(F.col("reason").isNotNull())
 

@@ -69,21 +69,27 @@ def ingest_rejects(lines: DataFrame, value_col: str = "value") -> DataFrame:
     field failed to parse; ``bad_fields`` counts those fields.
     """
     value = F.col(value_col)
-    fields = _fields(value)
 
-    def bad_in(kind: str, parse) -> Column:
+    def bad_in(fields: Column, kind: str, parse) -> Column:
         # Count the non-empty fields of this type at their positions that fail to parse.
         positions = F.array(*[F.lit(pos) for pos, (_, k) in enumerate(AD_LOG_COLUMNS) if k == kind])
         return F.size(
             F.filter(positions, lambda pos: (F.get(fields, pos) != F.lit("")) & parse(F.get(fields, pos)).isNull())
         )
 
-    bad_count = bad_in("int", parse_int) + bad_in("double", parse_double)
-    complete = _is_complete(value)
-    judged = lines.select(
-        *[c for c in lines.columns if c != value_col],
-        F.when(~complete, F.lit("too_few_fields")).when(bad_count > 0, F.lit("bad_number")).alias("reason"),
-        F.when(~complete, F.lit(0)).otherwise(bad_count).cast("int").alias("bad_fields"),
+    def judge(fields: Column) -> Column:
+        complete = F.coalesce((F.size(fields) >= F.lit(N_FIELDS)) & (F.length(value) >= F.lit(N_FIELDS)), F.lit(False))
+        bad = bad_in(fields, "int", parse_int) + bad_in(fields, "double", parse_double)
+        return F.struct(
+            F.when(~complete, F.lit("too_few_fields")).when(bad > 0, F.lit("bad_number")).alias("reason"),
+            F.when(~complete, F.lit(0)).otherwise(bad).cast("int").alias("bad_fields"),
+        )
+
+    # The line is split once: the field array is bound as the argument of an
+    # outer lambda, so the per-position checks all read the same array.
+    verdict = F.get(F.transform(F.array(_fields(value)), judge), 0)
+    judged = lines.select(*[c for c in lines.columns if c != value_col], verdict.alias("_verdict")).select(
+        *[c for c in lines.columns if c != value_col], "_verdict.reason", "_verdict.bad_fields"
     )
     return judged.where(F.col("reason").isNotNull())
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.sources import raw_log
+from adpulse.session import new_work_folder
 from adpulse.sources.tables import read_table
 
 
@@ -33,3 +34,12 @@ def log_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
     lines = raw_log.read_log_text(spark, source)
     raw_log.write_parquet(raw_log.typed_log(lines), target)
     return spark.read.parquet(target)
+
+
+def log_lines_to_parquet(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the stored raw log lines into Snappy Parquet at ``target`` (a fresh
+    folder under the shared checkpoint folder by default); returns the written
+    log read back with its typed schema."""
+    target = target or new_work_folder(spark, "typed_log")
+    raw_log.write_parquet(log_typed(spark, data_dir), target)
+    return spark.read.parquet(target)

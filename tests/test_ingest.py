@@ -85,3 +85,16 @@ def test_typed_round_trip_through_parquet(spark, scratch):
         "名字",
         "a|b",
     )
+
+
+def test_parquet_ingest_round_trips(spark, sf0001, scratch):
+    from adpulse.plans import ingest
+    from adpulse.schema import AD_LOG_SCHEMA
+    from tests.helpers import assert_same_rows
+
+    typed = ingest.log_typed(spark, sf0001)
+    written = ingest.log_lines_to_parquet(spark, sf0001, target=f"{scratch}/typed")
+    assert [(f.name, f.dataType) for f in written.schema] == [(f.name, f.dataType) for f in AD_LOG_SCHEMA]
+    assert written.count() == ingest.log_scan(spark, sf0001).count()
+    assert_same_rows(written, typed)
+    assert written.where(" OR ".join(f"`{f.name}` IS NULL" for f in AD_LOG_SCHEMA)).count() == 0

@@ -98,3 +98,23 @@ def test_parquet_ingest_round_trips(spark, sf0001, scratch):
     assert written.count() == ingest.log_scan(spark, sf0001).count()
     assert_same_rows(written, typed)
     assert written.where(" OR ".join(f"`{f.name}` IS NULL" for f in AD_LOG_SCHEMA)).count() == 0
+
+
+def test_text_files_to_parquet(spark, scratch):
+    """Raw text in two files (made-up lines) becomes the typed log; short lines drop."""
+    import os
+
+    from adpulse.plans import ingest
+
+    src = os.path.join(scratch, "raw")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.log"), "w", encoding="utf-8") as f:
+        f.write(raw_line(sessionid="s1", requestmode="2", winprice="1500.0", provincename="北方省") + "\n")
+        f.write("too,short\n")
+    with open(os.path.join(src, "b.log"), "w", encoding="utf-8") as f:
+        f.write(raw_line(sessionid="s2", requestmode="x3", adprice="1e3") + "\n")
+    got = ingest.log_to_parquet(spark, src, os.path.join(scratch, "typed"))
+    rows = {r.sessionid: r for r in got.collect()}
+    assert set(rows) == {"s1", "s2"}
+    assert rows["s1"].requestmode == 2 and rows["s1"].winprice == 1500.0 and rows["s1"].provincename == "北方省"
+    assert rows["s2"].requestmode == 0 and rows["s2"].adprice == 1000.0 and rows["s2"].cityname == ""

@@ -6,8 +6,10 @@ Components are found with alternating large-star and small-star rounds
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014):
 each round is a few aggregations and joins over the edge list, the number of
 rounds grows only logarithmically with the graph, and no vertex's neighbour
-list is ever collected. Every round is checkpointed to the shared checkpoint
-folder, so lineage stays short and a lost executor costs one round at most.
+list is ever collected. IDs are numbered by order-preserving LONGs first, so
+the rounds shuffle eight-byte keys. Every round is written as a Parquet table
+in the shared checkpoint folder, so lineage stays short and a lost executor
+costs one round at most.
 
 A component is named by its smallest ID in code-point order (Spark compares
 strings by their UTF-8 bytes, which is the same order).
@@ -17,9 +19,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.functions.ids import all_ids, is_identified, primary_id
-from adpulse.session import checkpoint_root
+from adpulse.session import checkpoint_root, new_work_folder
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -77,6 +80,51 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
+def _materialize(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    read it back: the plan is computed once, lineage is cut, and a lost
+    executor costs nothing already written. Returns the table and its path."""
+    path = new_work_folder(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def _remove_own_table(spark, path: str) -> None:
+    """Delete a round table this job wrote and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def _encode_nodes(known: DataFrame) -> DataFrame:
+    """``(id, vid)``: each node numbered by a LONG that keeps the nodes' order.
+
+    The nodes are range-partitioned by a sort, and
+    ``monotonically_increasing_id`` grows within each partition and from one
+    partition to the next, so the smallest ``vid`` of a component is the
+    ``vid`` of its smallest ID. The numbering is checkpointed once, so it never
+    changes on recomputation.
+    """
+    return _materialize(known.orderBy("id").select("id", F.monotonically_increasing_id().alias("vid")))[0]
+
+
+def _label_rounds(current: DataFrame, max_rounds: int) -> DataFrame:
+    """Run large-star / small-star rounds until the edges form a star forest.
+
+    Each round is written as a table; the table of the round before is
+    deleted once the next one is written, since nothing reads it any more.
+    """
+    spark = current.sparkSession
+    current, path = _materialize(current)
+    for _ in range(max_rounds):
+        current, next_path = _materialize(_small_star(_large_star(current)))
+        _remove_own_table(spark, path)
+        path = next_path
+        if _is_star_forest(current):
+            return current
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
 def connected_components(
     edges: DataFrame,
     nodes: DataFrame | None = None,
@@ -88,29 +136,41 @@ def connected_components(
 
     ``edges`` are undirected; self-loops only make a node known. ``nodes``
     adds isolated nodes. Raises when the rounds do not converge.
+
+    Non-integer nodes (device IDs are strings) are first numbered by
+    order-preserving LONGs, so every round shuffles eight-byte keys and its
+    minimum aggregations run as hash aggregations; labels are turned back into
+    IDs by one join at the end.
     """
     checkpoint_root(edges.sparkSession)
-    known = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
+    # The distinct edges are computed once; the node list and the numbered
+    # edges both read them from the checkpoint.
+    pairs_in = _materialize(
+        edges.where(F.col(src).isNotNull() | F.col(dst).isNotNull())
+        .select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
+        .distinct()
+    )[0]
+    known = pairs_in.select(F.col("_s").alias("id")).unionByName(pairs_in.select(F.col("_d").alias("id")))
     if nodes is not None:
         known = known.unionByName(nodes.select(F.col(nodes.columns[0]).alias("id")))
     known = known.where(F.col("id").isNotNull()).distinct()
-
-    current = (
-        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
-        .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
-        .distinct()
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-    parents = current.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    labelled = known.join(parents, "id", "left")
-    return labelled.select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
+    linked = pairs_in.where(F.col("_s").isNotNull() & F.col("_d").isNotNull() & (F.col("_s") != F.col("_d")))
+
+    if isinstance(known.schema["id"].dataType, T.IntegralType):
+        pairs = linked.select(F.greatest("_s", "_d").alias("a"), F.least("_s", "_d").alias("b")).distinct()
+        parents = _label_rounds(pairs, max_rounds).select(F.col("a").alias("id"), F.col("b").alias("component"))
+        labelled = known.join(parents, "id", "left")
+        return labelled.select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
+
+    codes = _encode_nodes(known)
+    src_codes = codes.select(F.col("id").alias("_s"), F.col("vid").alias("_sv"))
+    dst_codes = codes.select(F.col("id").alias("_d"), F.col("vid").alias("_dv"))
+    numbered = linked.join(src_codes, "_s").join(dst_codes, "_d")
+    pairs = numbered.select(F.greatest("_sv", "_dv").alias("a"), F.least("_sv", "_dv").alias("b")).distinct()
+    parents = _label_rounds(pairs, max_rounds).select(F.col("a").alias("vid"), F.col("b").alias("root"))
+    names = codes.select(F.col("vid").alias("root"), F.col("id").alias("component"))
+    labelled = codes.join(parents, "vid", "left").withColumn("root", F.coalesce(F.col("root"), F.col("vid")))
+    return labelled.join(names, "root").select("id", "component")
 
 
 def identity_components(log: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:

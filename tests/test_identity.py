@@ -80,3 +80,20 @@ def test_star_edges_and_hubs(spark):
     assert len(edges) == 8
     hubs = {r["id"]: r["degree"] for r in hub_ids(log, min_degree=3).collect()}
     assert hubs == {"MC: 00:00:00:00:00:00": 4}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), max_size=50))
+def test_integer_nodes_match_union_find(spark, pairs):
+    e = spark.createDataFrame(pairs, "src long, dst long")
+    got = {r["id"]: r["component"] for r in connected_components(e).collect()}
+    assert got == union_find(pairs)
+
+
+def test_code_point_order_survives_numbering(spark):
+    """Names across scripts and an astral character: the smallest in code-point
+    order names the component."""
+    edges = [("ÿx", "中"), ("中", "\U0001f600"), ("\U0001f600", "Zz"), ("Zz", "a"), ("q", "ａ")]
+    got = _components(spark, edges)
+    assert {got[x] for x in ("ÿx", "中", "\U0001f600", "Zz", "a")} == {"Zz"}
+    assert got["q"] == got["ａ"] == "q"

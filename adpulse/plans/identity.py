@@ -10,6 +10,11 @@ from adpulse.operators import identity
 from adpulse.sources.tables import read_ad_log
 
 
+def identified_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad-log rows that carry at least one non-empty device ID, all 85 columns."""
+    return read_ad_log(spark, data_dir).where(is_identified())
+
+
 def primary_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identified rows per user key (first non-blank ID, else ``other``)."""
     log = read_ad_log(spark, data_dir).where(is_identified())

@@ -14,6 +14,11 @@ def _enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.app_name_enrich(read_ad_log(spark, data_dir), dictionary)
 
 
+def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed ad log as stored, read with its declared schema."""
+    return read_ad_log(spark, data_dir)
+
+
 def province_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per province and city."""
     return reports.region_counts(read_ad_log(spark, data_dir))

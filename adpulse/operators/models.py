@@ -18,7 +18,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.session import bounded_broadcast
+from adpulse.session import bounded_broadcast, new_work_folder
 
 # Features of a shown ad: slot, app, device, network and region columns.
 CLICK_FEATURES = (
@@ -35,6 +35,9 @@ CLICK_FEATURES = (
 # Integer codes among them that name categories rather than amounts.
 CLICK_CATEGORICAL_CODES = ("adspacetype", "client", "devicetype", "networkmannerid", "ispid")
 HASH_WIDTH = 1 << 18
+# Interest vectors are narrower: k-means keeps its centres as dense vectors,
+# so the width sets the size of every centre sent to the tasks each iteration.
+SEGMENT_HASH_WIDTH = 1 << 16
 
 
 def _flag(name: str, value: int):
@@ -146,7 +149,7 @@ def click_model_quality(scored: DataFrame) -> DataFrame:
 
 @F.udf(VectorUDT())
 def _sparse_vector(indices, values):
-    return Vectors.sparse(HASH_WIDTH, indices, values)
+    return Vectors.sparse(SEGMENT_HASH_WIDTH, indices, values)
 
 
 def interest_vectors(cells: DataFrame) -> DataFrame:
@@ -156,7 +159,8 @@ def interest_vectors(cells: DataFrame) -> DataFrame:
     frequency of its tag, so tags nearly everyone carries (a province, an OS)
     weigh little and rare interests weigh much. Tags are hashed into a fixed
     width; cells that hash together are summed before a user's entries are
-    gathered, so a user's vector never holds more than ``HASH_WIDTH`` entries.
+    gathered, so a user's vector never holds more than ``SEGMENT_HASH_WIDTH``
+    entries.
     """
     positive = cells.where(F.col("weight") > F.lit(0)).select("user_key", "tag", "weight")
     n_users = positive.select("user_key").distinct().count()
@@ -167,7 +171,7 @@ def interest_vectors(cells: DataFrame) -> DataFrame:
     )
     weighted = positive.join(bounded_broadcast(idf), positive["tag"] == F.col("_tag")).select(
         "user_key",
-        F.pmod(F.xxhash64("tag"), F.lit(HASH_WIDTH)).cast("int").alias("_i"),
+        F.pmod(F.xxhash64("tag"), F.lit(SEGMENT_HASH_WIDTH)).cast("int").alias("_i"),
         (F.log1p(F.col("weight").cast("double")) * F.col("_idf")).alias("_v"),
     )
     entries = weighted.groupBy("user_key", "_i").agg(F.sum("_v").alias("_v"))
@@ -184,17 +188,21 @@ def interest_segments(cells: DataFrame, k: int = 8, seed: int = 7, max_iter: int
 
     Returns ``user_key`` and ``segment`` for every user in ``cells``; a user
     whose cells all have weight zero or less has no interest vector and gets a
-    NULL segment.
+    NULL segment. The vectors are built once and kept (memory, then disk) for
+    the fit and the assignment; the assignment is written as a table under the
+    shared checkpoint folder and returned read back, so the kept vectors can
+    be released.
     """
+    spark = cells.sparkSession
     vectors = interest_vectors(cells).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, distanceMeasure="cosine", featuresCol="features", predictionCol="segment"
         ).fit(vectors)
+        assigned = model.transform(vectors).select("user_key", F.col("segment").cast("int").alias("segment"))
+        users = cells.select("user_key").distinct()
+        target = new_work_folder(spark, "interest_segments")
+        users.join(assigned, "user_key", "left").write.parquet(target)
     finally:
         vectors.unpersist()
-    assigned = model.transform(interest_vectors(cells)).select(
-        "user_key", F.col("segment").cast("int").alias("segment")
-    )
-    users = cells.select("user_key").distinct()
-    return users.join(assigned, "user_key", "left")
+    return spark.read.parquet(target)

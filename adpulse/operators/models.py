@@ -8,6 +8,7 @@ feature width does not grow with the data.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
@@ -113,7 +114,11 @@ def click_through_model(log: DataFrame, reg_params=REG_PARAMS, max_iter: int = 5
         fitting, validation = train.where(~F.col("_validation")), train.where(F.col("_validation"))
         best = reg_params[0]
         if len(reg_params) > 1:
-            losses = {reg: _mean_log_loss(fit(fitting, reg).transform(validation)) for reg in reg_params}
+            # The candidate fits are independent Spark jobs; submitting them from
+            # parallel threads lets them share the executors.
+            with ThreadPoolExecutor(max_workers=len(reg_params)) as pool:
+                scores = pool.map(lambda reg: _mean_log_loss(fit(fitting, reg).transform(validation)), reg_params)
+                losses = dict(zip(reg_params, scores))
             best = min(reg_params, key=lambda reg: (losses[reg] if losses[reg] is not None else math.inf, -reg))
         model = fit(train, best)
     finally:

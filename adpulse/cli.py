@@ -1,13 +1,14 @@
 """Command-line runner: run one job over a data folder and write its result.
 
-Usage (through ``spark-submit``, which supplies the master and resources)::
+Usage (``python -m adpulse`` locally; on a cluster
+``spark-submit --py-files adpulse.zip adpulse/cli.py`` with the same arguments)::
 
-    spark-submit -m adpulse list
-    spark-submit -m adpulse ingest /raw/logs /data/ads/ad_log.parquet
-    spark-submit -m adpulse run funnel_report_suite /data/ads /out/funnels
-    spark-submit -m adpulse run daily_profile_store /data/ads /out/daily --param day=2026-11-07 \\
+    python -m adpulse list
+    python -m adpulse ingest /raw/logs /data/ads/ad_log.parquet
+    python -m adpulse run funnel_report_suite /data/ads /out/funnels
+    python -m adpulse run daily_profile_store /data/ads /out/daily --param day=2026-11-07 \\
         --param root=/stores/daily
-    spark-submit -m adpulse run user_interest_segments /data/ads /out/segments --param k=12 --format json
+    python -m adpulse run user_interest_segments /data/ads /out/segments --param k=12 --format json
 
 Every job writes to a new folder; an existing ``OUTPUT`` is an error. Extra
 ``--param name=value`` pairs are passed to the job as keyword arguments

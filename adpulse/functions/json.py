@@ -48,9 +48,9 @@ def usable_response(v: Column) -> Column:
     status = F.try_variant_get(v, "$.status", "variant")
     kind = type_of(status)
     text = F.try_variant_get(status, "$", "string")
-    digits_ok = text.rlike(r"^[0-9]+$") & ~text.rlike(r"^0+$")
+    digits_ok = text.rlike(r"\A[0-9]+\z") & ~text.rlike(r"\A0+\z")
     int_ok = kind.isin(*_INTEGER_TYPES) & (F.try_variant_get(status, "$", "bigint") != F.lit(0))
-    dec_ok = kind.rlike(r"^DECIMAL\([0-9]+,0\)$") & ~text.rlike(r"^-?0+$")
+    dec_ok = kind.rlike(r"\ADECIMAL\([0-9]+,0\)\z") & ~text.rlike(r"\A-?0+\z")
     status_ok = ((kind == F.lit("STRING")) & digits_ok) | int_ok | dec_ok
     regeo = F.try_variant_get(v, "$.regeocode", "map<string,variant>")
     regeo_ok = F.coalesce(F.size(regeo), F.lit(0)) > F.lit(0)

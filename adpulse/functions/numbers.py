@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# INT: optional sign and ASCII digits, nothing around them.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# INT: optional sign and ASCII digits, nothing around them. \A and \z anchor at
+# the very start and end: Java's $ would also match before a final line
+# terminator, letting "3\r" through.
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # DOUBLE: a decimal or exponent number, or NaN / Infinity with optional sign,
 # with control characters and spaces allowed around it.
 DOUBLE_PATTERN = (
-    r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$"
+    r"\A[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z"
 )
 
 
@@ -27,7 +29,7 @@ def parse_int(c: Column) -> Column:
 
 def parse_double(c: Column) -> Column:
     """Double value of a text field, or NULL when it is not a valid number."""
-    trimmed = F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    trimmed = F.regexp_replace(c, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
     return F.when(c.rlike(DOUBLE_PATTERN), trimmed.try_cast("double"))
 
 

@@ -40,7 +40,7 @@ def split_dropping_trailing(c: Column, sep_regex: str, sep_run_regex: str) -> Co
     An empty string gives one empty piece; a string made only of separators
     gives no pieces; interior and leading empty pieces are kept.
     """
-    stripped = F.regexp_replace(c, sep_run_regex + "$", "")
+    stripped = F.regexp_replace(c, sep_run_regex + r"\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c == F.lit(""), F.array(F.lit("")))

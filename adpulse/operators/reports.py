@@ -81,7 +81,7 @@ def funnel_by_media(enriched_log: DataFrame, rules: str = "core") -> DataFrame:
 def request_day() -> Column:
     """Day of a well-formed ``yyyy-MM-dd HH:mm:ss`` request time, else NULL."""
     rd = F.col("requestdate")
-    well_formed = rd.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    well_formed = rd.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     valid = F.try_to_timestamp(rd, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     return F.when(F.coalesce(well_formed & valid, F.lit(False)), F.substring(rd, 1, 10))
 

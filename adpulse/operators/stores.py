@@ -82,12 +82,12 @@ def expand_daily(daily_store: DataFrame) -> DataFrame:
     parsed = items.select(
         "user_key",
         "day",
-        F.regexp_extract("item", r"(?s)^(.*),([^,]*)$", 1).alias("tag"),
-        F.regexp_extract("item", r"(?s)^(.*),([^,]*)$", 2).alias("w"),
+        F.regexp_extract("item", r"(?s)\A(.*),([^,]*)\z", 1).alias("tag"),
+        F.regexp_extract("item", r"(?s)\A(.*),([^,]*)\z", 2).alias("w"),
         F.col("item").contains(",").alias("has_comma"),
     )
     valid = parsed.where(
-        F.col("has_comma") & (F.col("tag") != F.lit("")) & F.col("w").rlike(r"^[+-]?[0-9]+$")
+        F.col("has_comma") & (F.col("tag") != F.lit("")) & F.col("w").rlike(r"\A[+-]?[0-9]+\z")
     )
     return valid.groupBy("user_key", "day", "tag").agg(
         F.sum(F.col("w").try_cast("long")).cast("long").alias("weight")

@@ -22,7 +22,7 @@ def app_dictionary(
     tokens are skipped; token 1 is the name and token 4 the app ID. When several
     lines give one app ID, the latest line (largest ``order_col``) wins.
     """
-    stripped = F.regexp_replace(F.col(value_col), separator + "+$", "")
+    stripped = F.regexp_replace(F.col(value_col), separator + r"+\z", "")
     tokens = F.split(stripped, separator, -1)
     entries = lines.where(F.col(value_col).isNotNull()).select(
         F.col(order_col).alias("_order"), tokens.alias("_tokens")

@@ -118,3 +118,14 @@ def test_text_files_to_parquet(spark, scratch):
     assert set(rows) == {"s1", "s2"}
     assert rows["s1"].requestmode == 2 and rows["s1"].winprice == 1500.0 and rows["s1"].provincename == "北方省"
     assert rows["s2"].requestmode == 0 and rows["s2"].adprice == 1000.0 and rows["s2"].cityname == ""
+
+
+def test_line_terminator_after_a_number_fails_it(spark):
+    """A CRLF line end leaves '\\r' on the last field: the integer is malformed, so
+    it becomes 0 and the line is reported with one bad field."""
+    line = raw_line(sessionid="s1", requestmode="2") + "3\r"
+    lines = _lines(spark, [line])
+    (typed,) = raw_log.typed_log(lines).select("requestmode", "mediatype").collect()
+    assert (typed.requestmode, typed.mediatype) == (2, 0)
+    (rejected,) = raw_log.ingest_rejects(lines).select("reason", "bad_fields").collect()
+    assert (rejected.reason, rejected.bad_fields) == ("bad_number", 1)

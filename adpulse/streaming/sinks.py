@@ -34,12 +34,28 @@ class StoreSink:
     ``initial`` is the store to start from when nothing is published yet (for
     example a tag store written by the batch job); otherwise the store starts
     empty.
+
+    Every micro-batch publishes a complete new version. To keep a long-running
+    stream from piling up copies, the sink deletes versions it published
+    itself earlier in the same run, keeping the newest ``keep_versions``;
+    readers of the version before the newest have one trigger interval to
+    finish. Versions from other runs are never touched.
     """
 
-    def __init__(self, table: VersionedTable, keys: Sequence[str], initial: DataFrame | None = None):
+    def __init__(
+        self,
+        table: VersionedTable,
+        keys: Sequence[str],
+        initial: DataFrame | None = None,
+        keep_versions: int = 2,
+    ):
+        if keep_versions < 1:
+            raise ValueError("keep_versions must be at least 1")
         self.table = table
         self.keys = list(keys)
         self.initial = initial
+        self.keep_versions = keep_versions
+        self.published: list[str] = []
 
     def _current(self, like: DataFrame) -> DataFrame:
         current = self.table.read()
@@ -52,3 +68,6 @@ class StoreSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.table.schema.fields])
         self.table.publish(replace_groups(self._current(updates), updates, self.keys))
+        self.published.append(self.table.last_version)
+        while len(self.published) > self.keep_versions:
+            self.table.remove_version(self.published.pop(0))

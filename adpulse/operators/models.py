@@ -152,11 +152,16 @@ def click_model_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-@F.udf(VectorUDT())
-def _sparse_vector(indices, values):
+def _sparse(indices, values):
     return Vectors.sparse(SEGMENT_HASH_WIDTH, indices, values)
 
 
+# Spark SQL has no constructor for ML vectors, so one small Python helper builds
+# each user's sparse vector; useArrow moves the arrays in Arrow batches. It
+# runs once per user, after all aggregation.
+_sparse_vector = F.udf(_sparse, VectorUDT(), useArrow=True)
+
+
 def interest_vectors(cells: DataFrame) -> DataFrame:
     """One L2-normalised sparse interest vector per user with a positive weight.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import is_identified, primary_id
@@ -76,11 +78,13 @@ def test_unified_daily_store_is_separate(spark, sf0001, scratch):
     assert set(os.listdir(root)) == {"versions", "published"}
 
 
-def test_reach_within_bounds(spark, sf001):
+@pytest.mark.parametrize("keys", [("appid",), ("provincename", "cityname")])
+def test_reach_within_bounds(spark, sf001, keys):
     log = read_ad_log(spark, sf001)
-    keyed = log.where(is_identified()).select("appid", primary_id().alias("u")).where(F.col("u").isNotNull())
-    exact = {r.appid: r.n for r in keyed.groupBy("appid").agg(F.countDistinct("u").alias("n")).collect()}
-    est = {r.appid: r.reach for r in reports.approx_reach_by_app(spark, sf001).collect()}
+    keyed = log.where(is_identified()).select(*keys, primary_id().alias("u")).where(F.col("u").isNotNull())
+    exact = {tuple(r[k] for k in keys): r.n for r in keyed.groupBy(*keys).agg(F.countDistinct("u").alias("n")).collect()}
+    job = reports.approx_reach_by_app if keys == ("appid",) else reports.approx_reach_by_region
+    est = {tuple(r[k] for k in keys): r.reach for r in job(spark, sf001).collect()}
     assert set(est) == set(exact)
     close = sum(abs(est[a] - n) <= 0.05 * n for a, n in exact.items())
     assert close >= 0.95 * len(exact)

@@ -45,13 +45,18 @@ def star_edges(log: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest of the node's
-    closed neighbourhood."""
+    closed neighbourhood.
+
+    The output has one row per input edge and may repeat pairs; it is not
+    deduplicated here, since small-star's minimum ignores repeats and its own
+    ``distinct`` removes them, which saves one shuffle of the edge list per
+    round."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     linked = both.where(F.col("v") > F.col("u")).join(smallest, "u")
-    return linked.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    return linked.select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 def write_partitioned_json(df: DataFrame, target: str, keys: Sequence[str]) -> None:
     """Write ``df`` as JSON lines in folders partitioned by ``keys``.
 
-    Rows are clustered by the keys first so each leaf folder is written by one
-    task, as one file.
+    Rows are clustered by the keys first (a rebalance: adaptive execution splits
+    a hot key across tasks and merges small ones), so each leaf folder gets few
+    files and no task holds all rows of a hot key.
     """
-    df.repartition(*[F.col(k) for k in keys]).write.mode("errorifexists").partitionBy(*keys).json(target)
+    df.hint("rebalance", *keys).write.mode("errorifexists").partitionBy(*keys).json(target)
 
 
 def read_partitioned_json(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:

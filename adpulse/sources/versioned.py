@@ -69,7 +69,13 @@ class VersionedTable:
     def publish(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new version, publish it, and return its read-back."""
         version = _new_version()
-        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        rows = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            # Cluster rows by the partition columns so each folder gets few files;
+            # adaptive execution splits a hot value (the day being written) across
+            # tasks and merges small ones.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.version_path(version))

@@ -14,11 +14,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Upper bound on the rows of a side we are willing to broadcast. Dimension
-# tables (app dictionary, stopwords, business-area cache) sit far below it;
-# anything larger is joined with a shuffle instead.
+# Upper bounds on a side we are willing to broadcast: its rows and its
+# approximate size in bytes. Dimension tables (app dictionary, stopwords,
+# business-area cache) sit far below them; anything larger is joined with a
+# shuffle instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,11 +56,31 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/adpulse/{purpose}/{stamp}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def _approx_bytes(df: DataFrame) -> list:
+    """Aggregates estimating the in-memory size of ``df``: UTF-8 bytes of string
+    columns plus eight bytes for every other value."""
+    parts = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            parts.append(F.coalesce(F.sum(F.octet_length(F.col(field.name))), F.lit(0)))
+        else:
+            parts.append(F.count(F.lit(1)) * F.lit(8))
+    return parts
 
-    Above ``max_rows`` the frame is returned unchanged and the planner falls
-    back to a shuffle join (with adaptive execution free to re-plan it).
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its row count and size.
+
+    One aggregation measures both. Above either bound the frame is returned
+    unchanged and the planner falls back to a shuffle join (with adaptive
+    execution free to re-plan it).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    sizes = _approx_bytes(df)
+    total = sizes[0] if sizes else F.lit(0)
+    for part in sizes[1:]:
+        total = total + part
+    row = df.agg(F.count(F.lit(1)).alias("n"), total.alias("bytes")).first()
+    small = row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df

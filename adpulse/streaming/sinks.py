@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +67,15 @@ class StoreSink:
         return like.sparkSession.createDataFrame([], self.table.schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.table.schema.fields])
-        self.table.publish(replace_groups(self._current(updates), updates, self.keys))
+        # The merge reads the micro-batch twice (its keys and its rows); keeping
+        # it avoids running the stateful aggregation a second time.
+        updates = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.table.schema.fields]).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            self.table.publish(replace_groups(self._current(updates), updates, self.keys))
+        finally:
+            updates.unpersist()
         self.published.append(self.table.last_version)
         while len(self.published) > self.keep_versions:
             self.table.remove_version(self.published.pop(0))

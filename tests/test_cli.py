@@ -44,3 +44,11 @@ def test_ingest_command(spark, scratch):
     assert cli.main(["ingest", src, target]) == 0
     rows = spark.read.parquet(target).select("sessionid", "requestmode").collect()
     assert [(r.sessionid, r.requestmode) for r in rows] == [("s9", 1)]
+
+
+def test_json_output(spark, sf0001, scratch):
+    out = os.path.join(scratch, "counts")
+    assert cli.main(["run", "province_city_counts", sf0001, out, "--format", "json"]) == 0
+    expected = reports.province_city_counts(spark, sf0001)
+    got = spark.read.schema(expected.schema).json(out)
+    assert_same_rows(got, expected)

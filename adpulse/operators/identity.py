@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.ids import all_ids, is_identified, primary_id
-from adpulse.session import checkpoint_root, new_work_folder
+from adpulse.session import checkpoint_root, remove_stored_table, stored_table
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -43,33 +43,35 @@ def star_edges(log: DataFrame) -> DataFrame:
     return rows.select(F.get(F.col("ids"), 0).alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> tuple[DataFrame, str]:
     """Link every neighbour larger than a node to the smallest of the node's
     closed neighbourhood.
 
     The output has one row per input edge and may repeat pairs; it is not
     deduplicated here, since small-star's minimum ignores repeats and its own
     ``distinct`` removes them, which saves one shuffle of the edge list per
-    round."""
+    round. The minima are a stored table, so that adaptive execution can split
+    the join on a node with very many neighbours; its path is returned too."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest, path = stored_table(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "minima")
     linked = both.where(F.col("v") > F.col("u")).join(smallest, "u")
-    return linked.select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return linked.select(F.col("v").alias("a"), F.col("m").alias("b")), path
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
+def _small_star(edges: DataFrame) -> tuple[DataFrame, str]:
+    """Link every node and its smaller neighbours to the smallest of them. The
+    minima are stored as in :func:`_large_star`."""
     down = edges.select(
         F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
     )
-    smallest = down.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest, path = stored_table(down.groupBy("hi").agg(F.min("lo").alias("m")), "minima")
     joined = down.join(smallest, "hi")
     members = joined.select(F.col("lo").alias("a"), F.col("m").alias("b")).unionByName(
         smallest.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     )
-    return members.where(F.col("a") != F.col("b")).distinct()
+    return members.where(F.col("a") != F.col("b")).distinct(), path
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -85,22 +87,6 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def _materialize(df: DataFrame) -> tuple[DataFrame, str]:
-    """Write ``df`` as a Parquet table under the shared checkpoint folder and
-    read it back: the plan is computed once, lineage is cut, and a lost
-    executor costs nothing already written. Returns the table and its path."""
-    path = new_work_folder(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path), path
-
-
-def _remove_own_table(spark, path: str) -> None:
-    """Delete a round table this job wrote and no longer reads."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _encode_nodes(known: DataFrame) -> DataFrame:
     """``(id, vid)``: each node numbered by a LONG that keeps the nodes' order.
 
@@ -110,7 +96,7 @@ def _encode_nodes(known: DataFrame) -> DataFrame:
     ``vid`` of its smallest ID. The numbering is checkpointed once, so it never
     changes on recomputation.
     """
-    return _materialize(known.orderBy("id").select("id", F.monotonically_increasing_id().alias("vid")))[0]
+    return stored_table(known.orderBy("id").select("id", F.monotonically_increasing_id().alias("vid")), "components")[0]
 
 
 def _label_rounds(current: DataFrame, max_rounds: int) -> DataFrame:
@@ -120,10 +106,13 @@ def _label_rounds(current: DataFrame, max_rounds: int) -> DataFrame:
     deleted once the next one is written, since nothing reads it any more.
     """
     spark = current.sparkSession
-    current, path = _materialize(current)
+    current, path = stored_table(current, "components")
     for _ in range(max_rounds):
-        current, next_path = _materialize(_small_star(_large_star(current)))
-        _remove_own_table(spark, path)
+        larger, larger_minima = _large_star(current)
+        smaller, smaller_minima = _small_star(larger)
+        current, next_path = stored_table(smaller, "components")
+        for done in (path, larger_minima, smaller_minima):
+            remove_stored_table(spark, done)
         path = next_path
         if _is_star_forest(current):
             return current
@@ -150,11 +139,12 @@ def connected_components(
     checkpoint_root(edges.sparkSession)
     # The distinct edges are computed once; the node list and the numbered
     # edges both read them from the checkpoint.
-    pairs_in = _materialize(
+    pairs_in, _ = stored_table(
         edges.where(F.col(src).isNotNull() | F.col(dst).isNotNull())
         .select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
-        .distinct()
-    )[0]
+        .distinct(),
+        "components",
+    )
     known = pairs_in.select(F.col("_s").alias("id")).unionByName(pairs_in.select(F.col("_d").alias("id")))
     if nodes is not None:
         known = known.unionByName(nodes.select(F.col(nodes.columns[0]).alias("id")))

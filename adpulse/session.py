@@ -56,6 +56,22 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/adpulse/{purpose}/{stamp}"
 
 
+def stored_table(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    read it back: the plan runs once, lineage is cut, and a lost executor costs
+    nothing already written. Returns the table and its path."""
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_stored_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that :func:`stored_table` wrote for the caller."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _approx_bytes(df: DataFrame) -> list:
     """Aggregates estimating the in-memory size of ``df``: UTF-8 bytes of string
     columns plus eight bytes for every other value."""
@@ -73,9 +89,10 @@ def bounded_broadcast(
 ) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count and size.
 
-    One aggregation measures both. Above either bound the frame is returned
-    unchanged and the planner falls back to a shuffle join (with adaptive
-    execution free to re-plan it).
+    One aggregation measures both. Above either bound the frame is written as a
+    table and the planner falls back to a shuffle join of that table. Adaptive
+    execution splits the hot keys of a join only when both sides come straight
+    from a shuffle, which a stored table does and an aggregate does not.
     """
     sizes = _approx_bytes(df)
     total = sizes[0] if sizes else F.lit(0)
@@ -83,4 +100,4 @@ def bounded_broadcast(
         total = total + part
     row = df.agg(F.count(F.lit(1)).alias("n"), total.alias("bytes")).first()
     small = row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if small else stored_table(df, "join-sides")[0]

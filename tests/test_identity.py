@@ -37,15 +37,13 @@ def _components(spark, edges, nodes=None):
     return {r["id"]: r["component"] for r in connected_components(e, n).collect()}
 
 
-def test_demo_graph_two_components(spark):
-    def ids(xs):
-        return [f"{x:04d}" for x in xs]
-
-    pairs = [(a, 133) for a in (1, 2, 6, 9)] + [(a, 138) for a in (6, 16, 21, 44)] + [(a, 158) for a in (5, 7)]
-    edges = [(f"{a:04d}", f"{b:04d}") for a, b in pairs]
-    got = _components(spark, edges)
-    assert {k for k, v in got.items() if v == "0001"} == set(ids([1, 2, 6, 9, 16, 21, 44, 133, 138]))
-    assert {k for k, v in got.items() if v == "0005"} == set(ids([5, 7, 158]))
+def test_ring_and_tree_stay_apart(spark):
+    """A ring closes on itself; a tree of three levels hangs from its root."""
+    ring = [(f"ring{i}", f"ring{(i + 1) % 6}") for i in range(6)]
+    tree = [("root", "left"), ("root", "right"), ("left", "leaf1"), ("left", "leaf2"), ("right", "leaf3")]
+    got = _components(spark, ring + tree)
+    assert {got[f"ring{i}"] for i in range(6)} == {"ring0"}
+    assert {got[x] for x in ("root", "left", "right", "leaf1", "leaf2", "leaf3")} == {"leaf1"}
 
 
 def test_chain_star_isolated_and_hash_twins(spark):

@@ -19,27 +19,25 @@ def _stopwords(spark, words=()):
     return spark.createDataFrame([(w,) for w in words], "word string")
 
 
-def test_sample_row_gives_nine_tags(spark):
-    # The device ID is made up for the test.
-    log = ad_rows(
-        spark,
-        {
-            "adspacetype": 1,
-            "adspacetypename": "banner",
-            "appname": "资讯-and",
-            "adplatformproviderid": 100016,
-            "client": 1,
-            "provincename": "陕西省",
-            "cityname": "榆林市",
-            "imei": "860000000000001",
-        },
-    )
-    prof = user_profiles(log, _registry(spark), _stopwords(spark))
-    got = {(r["user_key"], r["tag"], r["weight"]) for r in prof.collect()}
-    expected = {
-        "LC01", "LNbanner", "APP资讯-and", "CN100016", "D00010001", "D00020005", "D00030004", "ZP陕西省", "ZC榆林市",
+def test_one_event_gives_a_tag_of_each_family(spark):
+    # The device and the app are made up for the test.
+    event = {
+        "adspacetype": 12,
+        "adspacetypename": "splash",
+        "appname": "晨跑日记",
+        "adplatformproviderid": 231,
+        "client": 2,
+        "networkmannername": "Wifi",
+        "ispname": "电信",
+        "provincename": "青海省",
+        "cityname": "西宁市",
+        "mac": "02:4f:19:aa:07:c3",
     }
-    assert got == {("IM: 860000000000001", t, 1) for t in expected}
+    profile = user_profiles(ad_rows(spark, event), _registry(spark), _stopwords(spark)).collect()
+    assert {(r["user_key"], r["weight"]) for r in profile} == {("MC: 02:4f:19:aa:07:c3", 1)}
+    assert sorted(r["tag"] for r in profile) == sorted(
+        ["LC12", "LNsplash", "APP晨跑日记", "CN231", "D00010002", "D00020001", "D00030003", "ZP青海省", "ZC西宁市"]
+    )
 
 
 def test_blank_means_jvm_whitespace(spark):

@@ -25,6 +25,9 @@ TRAINING_DOCUMENTS = 10_000
 #: A string is a secret if it is this many times likelier as a random string.
 ODDS = 1e6
 
+#: What redaction puts in place of a secret.
+MARK = "[secret]"
+
 KINDS = ("assign", "access", "hex", "random")
 
 _ASSIGN = re.compile(
@@ -162,7 +165,7 @@ def scan_secrets(docs: DataFrame, model: RandomStrings, odds: float = ODDS) -> D
     return map_texts(docs, ["doc_id"], "text", returns, start)
 
 
-def redact_secrets(docs: DataFrame, model: RandomStrings, mark: str = "[secret]", odds: float = ODDS) -> DataFrame:
+def redact_secrets(docs: DataFrame, model: RandomStrings, mark: str = MARK, odds: float = ODDS) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; other texts and all other columns stay."""
 
     def start() -> Callable[[str | None], tuple[str | None]]:

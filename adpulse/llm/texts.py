@@ -1,10 +1,11 @@
-"""Run a Python function over every text of a table, one Arrow batch at a time."""
+"""Run Python functions over a table as a stream of Arrow batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +40,19 @@ def map_texts(
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names)
 
     return chosen.mapInArrow(run, schema)
+
+
+def equal_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of each value of a whole-number ``column`` from batches that are sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        value = batch[column].to_numpy()
+        cuts = [0, *(np.flatnonzero(value[1:] != value[:-1]) + 1).tolist(), len(value)]
+        for a, b in zip(cuts, cuts[1:]):
+            if held and a < b and held[-1][column][-1].as_py() != value[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if a < b:
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)

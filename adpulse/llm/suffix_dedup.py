@@ -15,8 +15,8 @@ have equal anchors. So the steps are
    anchors then show how far each repeat reaches;
 4. cut the repeated bytes out of the texts.
 
-Texts stay in one exchange, dealt by row into groups of bounded size. Copies of
-a whole text are found first and take no part in the sorting, and a group sends
+All steps read the texts from one exchange, dealt by row into groups of bounded
+size; none stores them in between, so Spark reuses its files. Copies of a whole text are found first and take no part in the sorting, and a group sends
 one suffix for all its later texts that hold the same passage.
 """
 
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ ANCHOR = 16
 BEFORE = PASSAGE - ANCHOR
 #: Bytes of text in a group, and those whose anchors one merge handles.
 GROUP_BYTES = 2 << 20
-MERGE_BYTES = 8 << 20
+MERGE_BYTES = 4 << 20
 
 _NO_ID = (1 << 63) - 1
 _FACTOR = 0x9E3779B97F4A7C15
@@ -178,7 +179,7 @@ def _packed_spans(key: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
 def _runs_of_group(merges: int):
     def runs(texts: pa.Table, side: pa.Table) -> pa.Table:
         """The sorted, front-coded suffixes of a group at shared anchors, one run for each merge,
-        and the spans that an earlier text of the group already decides."""
+        and the spans that an earlier text of the group already decides, which pass through a merge."""
         copies = {key for key in side["row_key"].to_pylist() if key is not None}
         sent = [np.frombuffer(t, "<u8") for t in side["tags"].to_pylist() if t is not None]
         shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *sent]))
@@ -212,7 +213,8 @@ def _runs_of_group(merges: int):
             if done.any():
                 spans = _packed_spans(owner[done, 1], (at - most)[done], (at - least + PASSAGE)[done])
                 empty["spans"].append(spans)
-                for name in ("merge", "common", "tails", "befores", "sizes", "owners"):
+                empty["merge"].append(grp % merges)
+                for name in ("common", "tails", "befores", "sizes", "owners"):
                     empty[name].append(None)
             near, size, owner, share = near[~later], size[~later], owner[~later], share[~later]
             cuts = [0, *(np.flatnonzero(share[1:] != share[:-1]) + 1).tolist(), len(share)]
@@ -335,6 +337,11 @@ def repeated(
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the runs of each part and report the repeated spans by group."""
     for part in equal_runs(batches, "merge"):
+        decided = part.filter(pc.is_valid(part["spans"])).select(["grp", "spans"])
+        yield from decided.to_batches()
+        part = part.filter(pc.is_null(part["spans"]))
+        if not len(part):
+            continue
         runs, befores, sizes, owners, groups = [], [], [], [], []
         for row in part.to_pylist():
             common = np.frombuffer(row["common"], np.uint8)
@@ -420,11 +427,8 @@ def remove_repeated_passages(docs: DataFrame, digest: bool = False) -> DataFrame
     by_merge = tags.repartition("merge").sortWithinPartitions("merge")
     shared = by_merge.mapInArrow(_shared_tags, "grp long, tags binary")
     known = copies.unionByName(shared, allowMissingColumns=True)
-    runs, _ = stored_table(beside(known, _runs_of_group(merges), f"{_RUN}, spans binary"), "passages")
-    sorted_runs = runs.where(F.col("merge").isNotNull()).drop("spans").repartition("merge").sortWithinPartitions("merge")
-    spans = sorted_runs.mapInArrow(_merged, _SPANS).unionByName(
-        runs.where(F.col("spans").isNotNull()).select("grp", "spans")
-    )
+    runs = beside(known, _runs_of_group(merges), f"{_RUN}, spans binary")
+    spans = runs.repartition("merge").sortWithinPartitions("merge").mapInArrow(_merged, _SPANS)
     marked = copies.unionByName(spans, allowMissingColumns=True)
     if digest:
         return beside(marked, _digested, _RESULT.replace("kept binary", "kept_sha256 string"))

@@ -37,6 +37,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "funnel_by_device": reports.funnel_by_device,
     "funnel_by_os": reports.funnel_by_os,
     "funnel_by_media": reports.funnel_by_media,
+    "funnel_by_slot": reports.funnel_by_slot,
+    "device_reports_by_rules": reports.device_reports_by_rules,
     "funnel_by_day_region": reports.funnel_by_day_region,
     "funnel_report_suite": reports.funnel_report_suite,
     "app_name_enrich": reports.app_name_enrich,
@@ -71,6 +73,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "profile_lookup": profiles.profile_lookup,
     "profile_tag_reach": profiles.profile_tag_reach,
     "daily_store_expand": profiles.daily_store_expand,
+    "recent_profiles": profiles.recent_profiles,
     "stopwords_load": profiles.stopwords_load,
     "geo_response_scan": geo.geo_response_scan,
     "geo_cells": geo.geo_cells,

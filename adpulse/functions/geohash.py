@@ -2,9 +2,9 @@
 
 The standard geohash bisects longitude and latitude alternately, longitude
 first. For a precision of 8 characters that is 20 bits of each; the bisection
-result equals the integer part of the coordinate's position in its range scaled
-to 2^20, so the cell is built by scaling, interleaving bits and mapping each
-group of five bits to the base-32 alphabet.
+result is the number of the coordinate's cell among 2^20 of its range. Two
+characters hold five bits of each coordinate, so every pair of characters is
+one lookup.
 """
 
 from __future__ import annotations
@@ -21,32 +21,42 @@ GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 SERVICE_AREA = {"lon_min": 73.0, "lon_max": 135.0, "lat_min": 3.0, "lat_max": 54.0}
 
 
-def _scaled(value: Column, low: float, span: float, bits: int) -> Column:
-    top = (1 << bits) - 1
-    idx = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits)))
-    return F.least(F.greatest(idx, F.lit(0)), F.lit(top)).cast("long")
+def _character_pair(lon: int, lat: int) -> str:
+    """Two characters from five bits of each coordinate, the longitude's first."""
+    bits = 0
+    for i in reversed(range(5)):
+        bits = bits << 2 | (lon >> i & 1) << 1 | lat >> i & 1
+    return GEOHASH_ALPHABET[bits >> 5] + GEOHASH_ALPHABET[bits & 31]
+
+
+_PAIRS = ",".join(_character_pair(i >> 5, i & 31) for i in range(1 << 10))
+
+
+def _cell_number(value: Column, low: float, span: float, bits: int) -> Column:
+    """Cell of a coordinate among ``2 ** bits`` of its range.
+
+    Subtracting ``low`` can round a value just below an edge up to it, so the
+    cell is corrected against its lower edge, which is an exact DOUBLE.
+    """
+    width = span / (1 << bits)
+    near = F.floor((value - F.lit(low)) / F.lit(width))
+    cell = near - (value < near * F.lit(width) + F.lit(low)).cast("long")
+    return F.least(F.greatest(cell, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
 
 
 def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
     """Geohash of a point given as DOUBLE columns; NULL when either is NULL."""
-    total_bits = precision * 5
-    lon_bits = (total_bits + 1) // 2
-    lat_bits = total_bits // 2
-    lon_idx = _scaled(lon, -180.0, 360.0, lon_bits)
-    lat_idx = _scaled(lat, -90.0, 180.0, lat_bits)
-    chars = []
-    for ch in range(precision):
-        value = None
-        for j in range(5):
-            pos = ch * 5 + j
-            if pos % 2 == 0:
-                bit = F.shiftright(lon_idx, lon_bits - 1 - pos // 2).bitwiseAND(F.lit(1))
-            else:
-                bit = F.shiftright(lat_idx, lat_bits - 1 - pos // 2).bitwiseAND(F.lit(1))
-            term = F.shiftleft(bit, 4 - j)
-            value = term if value is None else value.bitwiseOR(term)
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (value + 1).cast("int"), 1))
-    return F.when(lon.isNotNull() & lat.isNotNull(), F.concat(*chars))
+    pairs = (precision + 1) // 2
+    lon_cell = _cell_number(lon, -180.0, 360.0, 5 * pairs)
+    lat_cell = _cell_number(lat, -90.0, 180.0, 5 * pairs)
+    table = F.split(F.lit(_PAIRS), ",")
+    found = []
+    for shift in range(5 * (pairs - 1), -1, -5):
+        of_lon = F.shiftright(lon_cell, shift).bitwiseAND(F.lit(31))
+        of_lat = F.shiftright(lat_cell, shift).bitwiseAND(F.lit(31))
+        found.append(F.get(table, (of_lon * 32 + of_lat).cast("int")))
+    whole = F.concat(*found)
+    return F.when(lon.isNotNull() & lat.isNotNull(), whole if precision % 2 == 0 else F.substring(whole, 1, precision))
 
 
 def in_service_area(lon: Column, lat: Column) -> Column:

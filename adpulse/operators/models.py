@@ -42,7 +42,7 @@ SEGMENT_HASH_WIDTH = 1 << 16
 
 
 def _flag(name: str, value: int):
-    return F.coalesce(F.col(name) == F.lit(value), F.lit(False))
+    return F.col(name) == F.lit(value)
 
 
 def shown_ads(log: DataFrame) -> DataFrame:

@@ -78,6 +78,41 @@ def funnel_by_media(enriched_log: DataFrame, rules: str = "core") -> DataFrame:
     return funnel_report(enriched_log, [F.col("app_display").alias("appname")], rules)
 
 
+def funnel_by_slot(log: DataFrame, rules: str = "sql") -> DataFrame:
+    return funnel_report(log, ["adspacetype"], rules)
+
+
+def device_reports_by_rules(log: DataFrame) -> DataFrame:
+    """``(rules, dimension, name)`` and the nine measures for carrier, network, device and OS.
+
+    One aggregation over grouping sets sums both rule sets in a single scan.
+    """
+    names = ["carrier", "network", "device", "os"]
+    keyed = log.select(
+        F.col("ispname").alias("carrier"),
+        F.col("networkmannername").alias("network"),
+        device_label().alias("device"),
+        os_label().alias("os"),
+        *_MEASURE_INPUTS,
+    )
+    keys = [F.col(n) for n in names]
+    grouped = keyed.groupingSets([[k] for k in keys], *keys).agg(
+        F.grouping_id(*keys).alias("_gid"), *summed_measures("core", "_core"), *summed_measures("sql", "_sql")
+    )
+    block = F.lit(None).cast("struct<dimension:string,name:string>")
+    for name in names:
+        here = F.struct(F.lit(name).alias("dimension"), F.col(name).alias("name"))
+        block = F.when(F.col("_gid") == _grouping_id(names, (name,)), here).otherwise(block)
+    by_rules = F.array(
+        *[
+            F.struct(F.lit(rules).alias("rules"), *[F.col(f"{m}_{rules}").alias(m) for m in MEASURES])
+            for rules in ("core", "sql")
+        ]
+    )
+    found = grouped.select(block.alias("block"), F.explode(by_rules).alias("sums"))
+    return found.select("sums.rules", "block.*", *[F.col(f"sums.{m}") for m in MEASURES])
+
+
 def request_day() -> Column:
     """Day of a well-formed ``yyyy-MM-dd HH:mm:ss`` request time, else NULL."""
     rd = F.col("requestdate")

@@ -92,3 +92,19 @@ def expand_daily(daily_store: DataFrame) -> DataFrame:
     return valid.groupBy("user_key", "day", "tag").agg(
         F.sum(F.col("w").try_cast("long")).cast("long").alias("weight")
     )
+
+
+def recent_profiles(daily_store: DataFrame, as_of: str, half_life: float) -> DataFrame:
+    """``(user_key, tag, weight, last_day)``: stored days up to ``as_of`` summed, older ones weighing less.
+
+    A day counts half as much for every ``half_life`` days of its age. Items
+    without a positive weight or a valid day are left out.
+    """
+    written = F.when(F.col("day").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("day"))
+    items = expand_daily(daily_store).where(F.col("weight") > 0).withColumn("date", written.try_cast("date"))
+    age = F.datediff(F.lit(as_of).cast("date"), "date")
+    counted = items.where(age >= 0)
+    return counted.groupBy("user_key", "tag").agg(
+        F.sum(F.col("weight") * F.pow(F.lit(0.5), age / F.lit(float(half_life)))).alias("weight"),
+        F.max("day").alias("last_day"),
+    )

@@ -70,13 +70,14 @@ def jdbc_report_read(
 
 
 def app_dict_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The app registry after upserting the dictionary file, published as a new version."""
+    """The app registry after upserting the dictionary file, published as a new version.
+
+    ``from_file`` tells whether this file, not an earlier one, has the app."""
     table = VersionedTable(spark, root or new_work_folder(spark, "app_registry"), REGISTRY_SCHEMA)
     current = table.read()
     if current is None:
-        current = read_table(spark, data_dir, "app_registry").select(
-            "appid", "appname", F.lit(False).alias("from_file")
-        )
+        current = read_table(spark, data_dir, "app_registry")
+    current = current.select("appid", "appname", F.lit(False).alias("from_file"))
     entries = app_dictionary(read_table(spark, data_dir, "app_dict_lines")).select(
         "appid", "appname", F.lit(True).alias("from_file")
     )

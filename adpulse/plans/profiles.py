@@ -141,5 +141,12 @@ def daily_store_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.expand_daily(read_table(spark, data_dir, "daily_store"))
 
 
+def recent_profiles(
+    spark: SparkSession, data_dir: str, as_of: str = "2026-11-07", half_life: float = 7
+) -> DataFrame:
+    """One current profile per user from the daily store, in which older days weigh less."""
+    return stores.recent_profiles(read_table(spark, data_dir, "daily_store"), as_of, half_life)
+
+
 def stopwords_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stopword_set(read_table(spark, data_dir, "stopwords"))

@@ -44,20 +44,30 @@ def funnel_by_region_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.funnel_by_region(read_ad_log(spark, data_dir), "sql")
 
 
-def funnel_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.funnel_by_carrier(read_ad_log(spark, data_dir), "core")
+def funnel_by_carrier(spark: SparkSession, data_dir: str, rules: str = "core") -> DataFrame:
+    return reports.funnel_by_carrier(read_ad_log(spark, data_dir), rules)
 
 
-def funnel_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.funnel_by_network(read_ad_log(spark, data_dir), "core")
+def funnel_by_network(spark: SparkSession, data_dir: str, rules: str = "core") -> DataFrame:
+    return reports.funnel_by_network(read_ad_log(spark, data_dir), rules)
 
 
-def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.funnel_by_device(read_ad_log(spark, data_dir), "core")
+def funnel_by_device(spark: SparkSession, data_dir: str, rules: str = "core") -> DataFrame:
+    return reports.funnel_by_device(read_ad_log(spark, data_dir), rules)
 
 
-def funnel_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.funnel_by_os(read_ad_log(spark, data_dir), "sql")
+def funnel_by_os(spark: SparkSession, data_dir: str, rules: str = "sql") -> DataFrame:
+    return reports.funnel_by_os(read_ad_log(spark, data_dir), rules)
+
+
+def funnel_by_slot(spark: SparkSession, data_dir: str, rules: str = "sql") -> DataFrame:
+    """Funnel per ad slot type as stored."""
+    return reports.funnel_by_slot(read_ad_log(spark, data_dir), rules)
+
+
+def device_reports_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier, network, device and OS funnels under both rule sets, to compare them."""
+    return reports.device_reports_by_rules(read_ad_log(spark, data_dir))
 
 
 def funnel_by_media(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -45,6 +46,18 @@ def test_known_cell_and_tie_points(spark):
     assert got == [bisect_geohash(lon, lat) for lon, lat in points]
 
 
+def test_nearest_numbers_around_cell_edges(spark):
+    """The doubles just below, on and just above edges of cells of all sizes."""
+    points = []
+    for i in range(60):
+        lon = -180 + 360 * ((i * 17377 + 813) % (1 << 20)) / (1 << 20)
+        lat = -90 + 180 * ((i * 29531 + 421) % (1 << 20)) / (1 << 20)
+        for toward in (-math.inf, 0.0, math.inf):
+            points.append((math.nextafter(lon, toward) if toward else lon, math.nextafter(lat, toward) if toward else lat))
+    points.append((math.nextafter(112.5, 0), 30.0))
+    assert _cells(spark, points) == [bisect_geohash(lon, lat) for lon, lat in points]
+
+
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(

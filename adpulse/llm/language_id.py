@@ -133,6 +133,7 @@ def document_languages(docs: DataFrame) -> DataFrame:
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in some language; filters are learnt from their own labels."""
     filters = train_language_filters(docs)
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
-    found = identify_languages(whole, filters, ["document"])
-    return found.where(F.col("lang_pred") != UNKNOWN).select("document.*")
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
+    found = identify_languages(docs.select(rest, "text"), filters, ["rest", "text"])
+    known = found.where(F.col("lang_pred") != UNKNOWN)
+    return known.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])

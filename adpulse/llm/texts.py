@@ -7,11 +7,19 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+#: Rows of long texts that are sent to Python at a time; Spark's default suits short rows.
+ROWS_PER_BATCH = 1000
+
+
+def limit_batches(spark: SparkSession, rows: int = ROWS_PER_BATCH) -> None:
+    """Let the session send few rows to Python at a time, so that whole documents need little memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
 
 def map_texts(
     docs: DataFrame,
@@ -25,19 +33,21 @@ def map_texts(
     ``start`` runs once in each task and gives the function that turns one text
     into a tuple of the new values. Only one batch of texts is held at a time.
     """
-    chosen = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("text of the document"))
+    columns = keep if text in keep else [*keep, text]
+    chosen = docs.select(*[F.col(f"`{c}`") for c in columns])
+    at = columns.index(text)
     added = T.StructType.fromDDL(returns)
-    schema = T.StructType(chosen.schema.fields[:-1] + added.fields)
+    schema = T.StructType(chosen.schema.fields[: len(keep)] + added.fields)
     names = [f.name for f in schema.fields]
     types = [to_arrow_type(f.dataType) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_text = start()
         for batch in batches:
-            rows = [of_text(value.as_py()) for value in batch.columns[-1]]
+            rows = [of_text(value.as_py()) for value in batch.columns[at]]
             values = list(zip(*rows, strict=True)) if rows else [()] * len(types)
             made = [pa.array(v, t) for v, t in zip(values, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], names)
 
     return chosen.mapInArrow(run, schema)
 

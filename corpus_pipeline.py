@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import language_id, mixing, queries, secret_scan, simhash
+from adpulse.llm.texts import limit_batches
 from adpulse.session import stored_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose text is in a language."""
+    limit_batches(spark)
     return language_id.drop_unidentified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts; ``n_chars`` follows where a text has changed."""
+    limit_batches(spark)
     model = secret_scan.train_random_strings(secret_scan.labelled_strings(docs))
     clean = secret_scan.redact_secrets(docs, model)
     if "n_chars" not in docs.columns:
@@ -43,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Turn the texts into token ids."""
+    limit_batches(spark)
     return queries.training_files(docs)
 
 

@@ -15,11 +15,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adpulse.session import bounded_broadcast, new_work_folder
+from adpulse.session import new_work_folder, remove_stored_table, stored_table
 
 # Features of a shown ad: slot, app, device, network and region columns.
 CLICK_FEATURES = (
@@ -152,44 +153,44 @@ def click_model_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _sparse(indices, values):
-    return Vectors.sparse(SEGMENT_HASH_WIDTH, indices, values)
-
-
-# Spark SQL has no constructor for ML vectors, so one small Python helper builds
-# each user's sparse vector; useArrow moves the arrays in Arrow batches. It
-# runs once per user, after all aggregation.
-_sparse_vector = F.udf(_sparse, VectorUDT(), useArrow=True)
-
-
 def interest_vectors(cells: DataFrame) -> DataFrame:
     """One L2-normalised sparse interest vector per user with a positive weight.
 
-    A cell's value is ``log(1 + weight)`` times the smoothed inverse user
-    frequency of its tag, so tags nearly everyone carries (a province, an OS)
-    weigh little and rare interests weigh much. Tags are hashed into a fixed
-    width; cells that hash together are summed before a user's entries are
-    gathered, so a user's vector never holds more than ``SEGMENT_HASH_WIDTH``
-    entries.
+    Tags are hashed into ``SEGMENT_HASH_WIDTH`` slots. A slot's value is the sum
+    of ``log(1 + weight)`` over the user's cells in it, times the smoothed
+    inverse user frequency of the slot, so tags nearly everyone carries (a
+    province, an OS) weigh little and rare interests weigh much. The table of
+    frequencies has at most one row per slot, which bounds its broadcast.
+
+    Spark SQL has no constructor for ML vectors, but Parquet stores a vector as
+    a plain struct: the structs are written under the shared checkpoint folder
+    and read back as vectors.
     """
-    positive = cells.where(F.col("weight") > F.lit(0)).select("user_key", "tag", "weight")
-    n_users = positive.select("user_key").distinct().count()
-    tag_users = positive.groupBy("tag").agg(F.countDistinct("user_key").alias("_users"))
-    idf = tag_users.select(
-        F.col("tag").alias("_tag"),
-        (F.log((F.lit(n_users + 1.0)) / (F.col("_users") + F.lit(1.0))) + F.lit(1.0)).alias("_idf"),
+    spark = cells.sparkSession
+    slot = F.pmod(F.xxhash64("tag"), F.lit(SEGMENT_HASH_WIDTH)).cast("int")
+    positive = cells.where(F.col("weight") > F.lit(0)).select(
+        "user_key", slot.alias("_i"), F.log1p(F.col("weight").cast("double")).alias("_v")
+    )
+    entries, entries_path = stored_table(
+        positive.groupBy("user_key", "_i").agg(F.sum("_v").alias("_v")), "interest_entries"
     )
-    weighted = positive.join(bounded_broadcast(idf), positive["tag"] == F.col("_tag")).select(
-        "user_key",
-        F.pmod(F.xxhash64("tag"), F.lit(SEGMENT_HASH_WIDTH)).cast("int").alias("_i"),
-        (F.log1p(F.col("weight").cast("double")) * F.col("_idf")).alias("_v"),
+    n_users = entries.select("user_key").distinct().count()
+    rarity = F.log(F.lit(n_users + 1.0) / (F.count(F.lit(1)) + F.lit(1.0))) + F.lit(1.0)
+    weighted = entries.join(F.broadcast(entries.groupBy("_i").agg(rarity.alias("_idf"))), "_i")
+    gathered = weighted.groupBy("user_key").agg(
+        F.array_sort(F.collect_list(F.struct("_i", (F.col("_v") * F.col("_idf")).alias("_v")))).alias("_e")
     )
-    entries = weighted.groupBy("user_key", "_i").agg(F.sum("_v").alias("_v"))
-    gathered = entries.groupBy("user_key").agg(F.array_sort(F.collect_list(F.struct("_i", "_v"))).alias("_e"))
-    raw = gathered.select(
-        "user_key",
-        _sparse_vector(F.col("_e._i"), F.col("_e._v")).alias("raw"),
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(SEGMENT_HASH_WIDTH).alias("size"),
+        F.col("_e._i").alias("indices"),
+        F.col("_e._v").alias("values"),
     )
+    target = new_work_folder(spark, "interest_vectors")
+    gathered.select("user_key", sparse.alias("raw")).write.parquet(target)
+    remove_stored_table(spark, entries_path)
+    schema = T.StructType([cells.schema["user_key"], T.StructField("raw", VectorUDT())])
+    raw = spark.read.schema(schema).parquet(target)
     return Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(raw).select("user_key", "features")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import models
@@ -81,7 +84,20 @@ def test_segments_separate_planted_interests(spark):
 
 def test_every_stored_user_gets_one_row(spark, sf001):
     got = model_jobs.user_interest_segments(spark, sf001)
-    users = spark.read.parquet(f"{sf001}/tag_store.parquet").select("user_key").distinct().count()
+    store = spark.read.parquet(f"{sf001}/tag_store.parquet")
+    users = store.select("user_key").distinct().count()
     assert got.count() == users
     assert got.select("user_key").distinct().count() == users
-    assert got.where(F.col("segment").isNull()).count() <= got.count()
+    with_interests = store.where("weight > 0").select("user_key").distinct().count()
+    assert got.where(F.col("segment").isNotNull()).count() == with_interests
+
+
+def test_vectors_weigh_rare_tags_more(spark):
+    rows = [("a", "common", 4), ("b", "common", 4), ("c", "common", 4), ("a", "rare", 4), ("c", "none", 0)]
+    cells = spark.createDataFrame(rows, "user_key string, tag string, weight long")
+    vectors = {r.user_key: r.features for r in models.interest_vectors(cells).collect()}
+    assert set(vectors) == {"a", "b", "c"}
+    assert list(vectors["b"].values) == [1.0]
+    common, rare = math.log(4 / 4) + 1, math.log(4 / 2) + 1
+    norm = math.hypot(common, rare)
+    assert sorted(vectors["a"].values) == pytest.approx([common / norm, rare / norm])

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ids import is_identified, primary_id
 from adpulse.plans import profiles, reports
+from adpulse.schema import TAG_STORE_SCHEMA
 from adpulse.sources.tables import read_ad_log, read_table
+from adpulse.sources.versioned import VersionedTable
+from adpulse.streaming.sinks import StoreSink
 
 
 def _code_point_sorted(cells):
@@ -78,6 +81,27 @@ def test_unified_daily_store_is_separate(spark, sf0001, scratch):
     assert set(os.listdir(root)) == {"versions", "published"}
 
 
+def test_replayed_micro_batch_changes_nothing(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "replayed"), TAG_STORE_SCHEMA)
+    sink = StoreSink(table, ["user_key", "tag"])
+    sink(spark.createDataFrame([("u", "a", 1), ("u", "b", 2), (None, "a", 3)], TAG_STORE_SCHEMA), 0)
+    update = spark.createDataFrame([("u", "a", 5), (None, "a", 7)], TAG_STORE_SCHEMA)
+    for _ in range(2):
+        sink(update, 1)
+        assert Counter(map(tuple, table.read().collect())) == Counter([("u", "a", 5), ("u", "b", 2), (None, "a", 7)])
+
+
+def test_failed_write_leaves_the_old_version_published(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "failed"), TAG_STORE_SCHEMA)
+    table.publish(spark.createDataFrame([("u", "a", 1)], TAG_STORE_SCHEMA))
+    failing = spark.range(3).select(
+        F.lit("u").alias("user_key"), F.lit("b").alias("tag"), F.raise_error(F.lit("stop")).cast("long").alias("weight")
+    )
+    with pytest.raises(Exception, match="stop"):
+        table.publish(failing)
+    assert [tuple(r) for r in table.read().collect()] == [("u", "a", 1)]
+
+
 @pytest.mark.parametrize("keys", [("appid",), ("provincename", "cityname")])
 def test_reach_within_bounds(spark, sf001, keys):
     log = read_ad_log(spark, sf001)

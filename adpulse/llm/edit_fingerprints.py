@@ -7,6 +7,9 @@ into step again, so few edits change few of the noted characters. A sample of
 the steps gives a code for each place. The fingerprint keeps, for each of 64
 shared orders, the first code of the text; equal positions of two fingerprints
 estimate how much the texts share.
+
+Similar texts are searched by bands, each a sample of the positions: what agrees
+with a query in a whole band is verified over all positions.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.session import stored_table
@@ -28,6 +31,8 @@ STEPS = 32
 SAMPLED_STEPS = 12
 #: One place in so many starts a walk.
 SPACING = 16
+#: Bands of a search. Of texts that are 80 % alike it finds about 97 %, of more similar ones nearly all.
+BANDS = 16
 _CHARACTERS_AT_ONCE = 1 << 18
 
 _random = np.random.default_rng(20)
@@ -203,3 +208,39 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                 yield _compare([row["doc_id"], None], [row["text"], row["following"]])
 
     return inside.unionByName(met.select("doc_id", "text", "following").mapInArrow(compare, _RESULT_DDL))
+
+
+def _agree(part: Column, positions: int) -> Column:
+    """Whether two fingerprints are equal in their ``part``-th run of ``positions`` positions."""
+    digits = 2 * positions
+    own, other = (F.substr(F.col(c), part * digits + 1, F.lit(digits)) for c in ("query_fingerprint", "fingerprint"))
+    return own == other
+
+
+def _banded(printed: DataFrame) -> DataFrame:
+    """A row for each band of every distinct fingerprint, with the smallest id that has it.
+
+    All positions follow orders of their own, so each run of them is a random sample."""
+    digits = 2 * POSITIONS // BANDS
+    runs = F.array(*[F.substring("fingerprint", 1 + i * digits, digits) for i in range(BANDS)])
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    return distinct.select("doc_id", "fingerprint", F.posexplode(runs).alias("band", "sampled"))
+
+
+def similar_texts(queries: DataFrame, printed: DataFrame, least: float = 0.8) -> DataFrame:
+    """``(query_id, doc_id, likeness)``: the texts of ``printed`` that are at least ``least`` alike to a query.
+
+    Both tables have ``doc_id`` and ``fingerprint``, as :func:`compare_with_edits`
+    returns them. Texts of one fingerprint are searched and found once, under
+    their smallest id, so groups of copies do not multiply the result; a query
+    that is in ``printed`` finds its own group with the likeness 1. Rows
+    without a fingerprint find nothing.
+    """
+    asked = _banded(queries).withColumnsRenamed({"doc_id": "query_id", "fingerprint": "query_fingerprint"})
+    met = asked.join(_banded(printed), ["band", "sampled"])
+    bands, positions = (F.sequence(F.lit(0), F.lit(n - 1)) for n in (BANDS, POSITIONS))
+    # A pair that agrees in several bands counts in the first of them.
+    first = F.array_min(F.filter(bands, lambda band: _agree(band, POSITIONS // BANDS)))
+    equal = F.size(F.filter(positions, lambda position: _agree(position, 1))) / POSITIONS
+    found = met.where(F.col("band") == first).select("query_id", "doc_id", (2 * equal / (1 + equal)).alias("likeness"))
+    return found.where(F.col("likeness") >= least)

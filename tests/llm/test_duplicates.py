@@ -177,6 +177,37 @@ def test_likeness_falls_with_edits():
     assert near[0] == 1 and near[1] > 0.85 and near[1] > near[2] > near[3] > near[4] and near[4] < 0.1 and near[5] == 0
 
 
+def test_search_by_bands_against_brute_force(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(25):
+        text = [rng.choice("abcdefghij klmno") for _ in range(3000)]
+        for edits in (0, 2, 6, 20, 60):
+            for at in rng.sample(range(len(text)), edits):
+                text[at] = rng.choice(["", "x", "yz"])
+            texts.append("".join(text))
+    prints = edit_fingerprints.fingerprints(texts)
+    rows = [(i, p.tobytes().hex()) for i, p in enumerate(prints)]
+    # Copies, and rows without an id or a fingerprint.
+    rows += [(1000 + i, rows[0][1]) for i in range(50)] + [(None, rows[0][1]), (2000, None)]
+    printed = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    queries = printed.where("doc_id % 5 = 0 OR doc_id IS NULL")
+    result = edit_fingerprints.similar_texts(queries, printed).collect()
+    found = {(r["query_id"], r["doc_id"]): r["likeness"] for r in result}
+    assert len(found) == len(result)
+    # Small edits can leave a fingerprint as it is; such texts are found under their smallest id.
+    smallest = {i: min(j for j, other in rows[: len(texts)] if other == p) for i, p in rows[: len(texts)]}
+    near = {
+        (q, smallest[i]): like
+        for q in range(0, len(texts), 5)
+        for i, like in enumerate(edit_fingerprints.likeness(prints[q], prints))
+        if like >= 0.8
+    }
+    assert all(abs(near[pair] - like) < 1e-9 for pair, like in found.items())
+    assert len(near) > 50 and len(found) >= 0.95 * len(near)
+    assert edit_fingerprints.similar_texts(queries.where("false"), printed).count() == 0
+
+
 def test_vector_links_against_brute_force(spark):
     random_ = np.random.default_rng(3)
     vectors = [v for c in random_.normal(size=(60, 24)) for v in c + random_.normal(size=(6, 24)) * 0.22]

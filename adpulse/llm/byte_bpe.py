@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,29 @@ from adpulse.session import stored_table
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
 
+#: Splitting backtracks through white space and fails on a run of a million characters.
+_LONG_SPACE = regex.compile(r"\s{50000,}")
+
 RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-def encoding(rank_lines: bytes) -> tiktoken.Encoding:
+@dataclass(frozen=True)
+class Codec:
+    """``texts`` splits a text into pre-tokens before merging, ``pieces`` merges all of it."""
+
+    texts: tiktoken.Encoding
+    pieces: tiktoken.Encoding
+
+
+def encoding(rank_lines: bytes) -> Codec:
     """The encoding of a rank file: a line for each token, its bytes in base64 and its id."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Codec(
+        *(
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (SPLIT_PATTERN, r"(?s).+")
+        )
+    )
 
 
 def pack(ids: list[int]) -> bytes:
@@ -42,14 +59,21 @@ def pack(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def encode_text(codec: tiktoken.Encoding, text: str | None) -> bytes:
+def encode_text(codec: Codec, text: str | None) -> bytes:
     """The packed ids of a text without special tokens; none for NULL."""
-    return pack(codec.encode_ordinary(text or ""))
+    text, at, ids = text or "", 0, []
+    for run in _LONG_SPACE.finditer(text) if len(text) >= CHUNK else ():
+        # White space is one pre-token, but for its last character if something follows.
+        end = run.end() - (run.end() < len(text))
+        ids += codec.texts.encode_ordinary(text[at : run.start()])
+        ids += codec.pieces.encode_ordinary(text[run.start() : end])
+        at = end
+    return pack(ids + codec.texts.encode_ordinary(text[at:]))
 
 
-def decode_ids(codec: tiktoken.Encoding, packed: bytes) -> bytes:
+def decode_ids(codec: Codec, packed: bytes) -> bytes:
     """The bytes that packed ids stand for."""
-    return codec.decode_bytes(np.frombuffer(packed, "<u4").tolist())
+    return codec.texts.decode_bytes(np.frombuffer(packed, "<u4").tolist())
 
 
 def encoded_texts(docs: DataFrame, rank_lines: bytes) -> DataFrame:

@@ -38,6 +38,14 @@ def whole_tokens(tokenizer_json: str) -> frozenset[str]:
     return frozenset(s for s, e in zip(one_piece, encoded, strict=True) if len(e) == 1)
 
 
+def unknown_letters(tokenizer_json: str) -> str:
+    """Letters and digits of newer Unicode versions, which the tokenizer takes for other characters."""
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
+    line = "".join("," + c for c in letters)
+    pieces = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str(line)
+    return "".join(line[a:b].replace(",", "") for _, (a, b) in pieces if b - a > 1)
+
+
 def _groups(split: regex.Pattern, text: str) -> Iterator[list[str]]:
     """The pre-tokens of a text, in lists of bounded length."""
     if len(text) <= WORDS_AT_ONCE:
@@ -48,23 +56,32 @@ def _groups(split: regex.Pattern, text: str) -> Iterator[list[str]]:
         yield group
 
 
-def token_counter(tokenizer_json: str, whole: frozenset[str]) -> Callable[[str | None], int]:
+def token_counter(
+    tokenizer_json: str, whole: frozenset[str], unknown: str = ""
+) -> Callable[[str | None], int]:
     """A function that counts the tokens of a text as the tokenizer would by default.
 
     Special strings inside a text are one token each, nothing is added around
-    it, and NULL counts as an empty text.
+    it, and NULL counts as an empty text. Texts with one of the ``unknown``
+    letters are split by the tokenizer itself.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     split = regex.compile(SPLIT_PATTERN)
     special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
     at_special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
+    not_letters = frozenset(unknown)
     known = dict.fromkeys(whole, 1)
 
+    def groups(part: str) -> Iterator[list[str]]:
+        if part.isascii() or not_letters.isdisjoint(part):
+            return _groups(split, part)
+        return iter([[part[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(part)]])
+
     def count(text: str | None) -> int:
         total = 0
         plain = at_special.split(text or "")
         for part in plain:
-            for words in _groups(split, part):
+            for words in groups(part):
                 rest = [w for w in set(words) if w not in known]
                 if len(known) + len(rest) > len(whole) + REMEMBERED:
                     known.clear()
@@ -85,10 +102,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> Dat
     ``over_limit`` tells whether a text has more than ``limit`` tokens. Rows are
     counted one by one, so repeated rows give repeated results.
     """
-    whole = whole_tokens(tokenizer_json)
+    whole, unknown = whole_tokens(tokenizer_json), unknown_letters(tokenizer_json)
 
     def start() -> Callable[[str | None], tuple[int, int]]:
-        count = token_counter(tokenizer_json, whole)
+        count = token_counter(tokenizer_json, whole, unknown)
         return lambda text: (len((text or "").encode()), count(text))
 
     counted = map_texts(docs, ["doc_id"], "text", "n_bytes long, n_tokens long", start)

@@ -59,12 +59,32 @@ def test_chunks_encode_like_the_whole_text(docs, chunk, overlap):
     assert len(found) == len(TEXTS) + 1
     for row in found:
         text = "no id" if row["doc_id"] is None else TEXTS[row["doc_id"]] or ""
-        ids = codec.encode_ordinary(text)
+        ids = codec.texts.encode_ordinary(text)
         assert row["n_tokens"] == len(ids)
         assert row["ids_sha256"] == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("end", ["", "word", "\nword"])
+def test_very_long_white_space(end):
+    """A run too long for the library's splitting is encoded as the library encodes shorter ones."""
+    codec = byte_bpe.encoding(queries.tokenizer_file(queries.RANKS))
+    text = "ab" + "\n" * 70_000 + end
+    assert byte_bpe.encode_text(codec, text) == byte_bpe.pack(codec.texts.encode_ordinary(text))
+    text = "ab" + "\n" * 2_000_000 + end
+    assert byte_bpe.decode_ids(codec, byte_bpe.encode_text(codec, text)) == text.encode()
+
+
+def test_letters_of_newer_unicode_versions():
+    tokenizer_json = queries.tokenizer_file(queries.TOKENIZER).decode()
+    unknown = token_counts.unknown_letters(tokenizer_json)
+    count = token_counts.token_counter(tokenizer_json, token_counts.whole_tokens(tokenizer_json), unknown)
+    library = Tokenizer.from_str(tokenizer_json)
+    for letter in unknown[::500]:
+        text = f"word{letter}'s {letter}{letter}.7"
+        assert count(text) == len(library.encode(text, add_special_tokens=False))
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert token_counts.count_tokens(none, queries.tokenizer_file(queries.TOKENIZER).decode()).count() == 0

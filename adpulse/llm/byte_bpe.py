@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,23 +35,24 @@ _LONG_SPACE = regex.compile(r"\s{50000,}")
 RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-@dataclass(frozen=True)
 class Codec:
     """``texts`` splits a text into pre-tokens before merging, ``pieces`` merges all of it."""
 
-    texts: tiktoken.Encoding
-    pieces: tiktoken.Encoding
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.texts = self._splitting_by(SPLIT_PATTERN)
+
+    def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def pieces(self) -> tiktoken.Encoding:
+        return self._splitting_by(r"(?s).+")
 
 
 def encoding(rank_lines: bytes) -> Codec:
     """The encoding of a rank file: a line for each token, its bytes in base64 and its id."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    return Codec(
-        *(
-            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            for pattern in (SPLIT_PATTERN, r"(?s).+")
-        )
-    )
+    return Codec({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())})
 
 
 def pack(ids: list[int]) -> bytes:

@@ -20,80 +20,24 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans import exports, geo, identity, ingest, models, profiles, reports, streams
+from adpulse.plans import exports, geo, identity, ingest, models, profiles, reports, streams, updates
+
+MODULES = (exports, geo, identity, ingest, models, profiles, reports, streams, updates)
+
+
+def _is_job(module, name: str, value) -> bool:
+    """Whether this is a public function of the module that takes ``(spark, data_dir, ...)``."""
+    if name.startswith("_") or not isfunction(value) or value.__module__ != module.__name__:
+        return False
+    return list(signature(value).parameters)[:2] == ["spark", "data_dir"]
+
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    "parquet_scan": reports.parquet_scan,
-    "province_city_counts": reports.province_city_counts,
-    "funnel_flags_sql": reports.funnel_flags_sql,
-    "funnel_flags_core": reports.funnel_flags_core,
-    "funnel_by_region": reports.funnel_by_region,
-    "funnel_by_region_sql": reports.funnel_by_region_sql,
-    "funnel_by_carrier": reports.funnel_by_carrier,
-    "funnel_by_network": reports.funnel_by_network,
-    "funnel_by_device": reports.funnel_by_device,
-    "funnel_by_os": reports.funnel_by_os,
-    "funnel_by_media": reports.funnel_by_media,
-    "funnel_by_slot": reports.funnel_by_slot,
-    "device_reports_by_rules": reports.device_reports_by_rules,
-    "funnel_by_day_region": reports.funnel_by_day_region,
-    "funnel_report_suite": reports.funnel_report_suite,
-    "app_name_enrich": reports.app_name_enrich,
-    "app_dict_load": reports.app_dict_load,
-    "approx_reach_by_app": reports.approx_reach_by_app,
-    "approx_reach_by_region": reports.approx_reach_by_region,
-    "approx_top_keywords": reports.approx_top_keywords,
-    "identified_events": identity.identified_events,
-    "primary_user_id": identity.primary_user_id,
-    "all_user_ids": identity.all_user_ids,
-    "identity_vertices": identity.identity_vertices,
-    "identity_edges": identity.identity_edges,
-    "identity_components": identity.identity_components,
-    "component_attach": identity.component_attach,
-    "component_members": identity.component_members,
-    "identity_component_sizes": identity.identity_component_sizes,
-    "hub_id_detection": identity.hub_id_detection,
-    "tags_ad_slot": profiles.tags_ad_slot,
-    "tags_app": profiles.tags_app,
-    "tags_channel": profiles.tags_channel,
-    "tags_device": profiles.tags_device,
-    "tags_keywords": profiles.tags_keywords,
-    "tags_location": profiles.tags_location,
-    "tags_business_area": profiles.tags_business_area,
-    "tags_all": profiles.tags_all,
-    "user_profiles": profiles.user_profiles,
-    "user_profiles_with_areas": profiles.user_profiles_with_areas,
-    "unified_profiles": profiles.unified_profiles,
-    "unified_daily_store": profiles.unified_daily_store,
-    "tag_store_upsert": profiles.tag_store_upsert,
-    "daily_profile_store": profiles.daily_profile_store,
-    "profile_lookup": profiles.profile_lookup,
-    "profile_tag_reach": profiles.profile_tag_reach,
-    "daily_store_expand": profiles.daily_store_expand,
-    "recent_profiles": profiles.recent_profiles,
-    "stopwords_load": profiles.stopwords_load,
-    "geo_response_scan": geo.geo_response_scan,
-    "geo_cells": geo.geo_cells,
-    "business_areas_extract": geo.business_areas_extract,
-    "business_area_lookup": geo.business_area_lookup,
-    "geo_cache_misses": geo.geo_cache_misses,
-    "geo_cache_refresh": geo.geo_cache_refresh,
-    "poi_area_counts": geo.poi_area_counts,
-    "poi_type_counts": geo.poi_type_counts,
-    "log_scan": ingest.log_scan,
-    "log_typed": ingest.log_typed,
-    "log_lines_to_parquet": ingest.log_lines_to_parquet,
-    "ingest_rejects": ingest.ingest_rejects,
-    "region_counts_json_export": exports.region_counts_json_export,
-    "app_dict_publish": exports.app_dict_publish,
-    "stream_funnel_by_region": streams.stream_funnel_by_region,
-    "stream_hourly_funnel": streams.stream_hourly_funnel,
-    "stream_tag_store_upsert": streams.stream_tag_store_upsert,
-    "click_through_model": models.click_through_model,
-    "user_interest_segments": models.user_interest_segments,
+    name: value for module in MODULES for name, value in vars(module).items() if _is_job(module, name, value)
 }
 
 

@@ -89,28 +89,45 @@ def _usable_pois(responses: DataFrame) -> DataFrame:
     return docs.select(F.explode(poi_objects(F.col("doc"))).alias("poi"))
 
 
-def poi_area_counts(responses: DataFrame) -> DataFrame:
-    """POIs per ``businessarea``: a string value as is, an empty array as ``'[]'``."""
-    pois = _usable_pois(responses)
-    value = J.field(F.col("poi"), "$.businessarea")
+def _poi_area(poi: F.Column) -> F.Column:
+    """A POI's ``businessarea``: a string value as is, an empty array as ``'[]'``."""
+    value = J.field(poi, "$.businessarea")
     as_array = F.try_variant_get(value, "$", "array<variant>")
-    area = F.when(J.type_of(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string")).when(
+    return F.when(J.type_of(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string")).when(
         F.coalesce(F.size(as_array) == F.lit(0), F.lit(False)), F.lit("[]")
     )
-    return pois.select(area.alias("businessarea")).where(F.col("businessarea").isNotNull()).groupBy(
-        "businessarea"
-    ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def poi_type_counts(responses: DataFrame) -> DataFrame:
-    """Occurrences of ``T`` + each ``;``-separated piece of a POI's type string.
+def _poi_types(poi: F.Column) -> F.Column:
+    """``T`` + each ``;``-separated piece of a POI's type string.
 
     Trailing separators are dropped first: ``'a;b;'`` gives ``Ta``, ``Tb``; an
     empty type gives ``T``; a type of only separators gives nothing.
     """
-    pois = _usable_pois(responses)
-    kind = J.string_field(F.col("poi"), "$.type")
-    pieces = split_dropping_trailing(kind, ";", ";+")
-    return pois.select(F.explode(pieces).alias("piece")).select(
-        F.concat(F.lit("T"), F.col("piece")).alias("tag")
-    ).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pieces = split_dropping_trailing(J.string_field(poi, "$.type"), ";", ";+")
+    return F.transform(pieces, lambda piece: F.concat(F.lit("T"), piece))
+
+
+def poi_area_counts(responses: DataFrame) -> DataFrame:
+    """POIs per business area."""
+    areas = _usable_pois(responses).select(_poi_area(F.col("poi")).alias("businessarea"))
+    return areas.where(F.col("businessarea").isNotNull()).groupBy("businessarea").agg(F.count(F.lit(1)).alias("n"))
+
+
+def poi_type_counts(responses: DataFrame) -> DataFrame:
+    """Occurrences of each POI type tag."""
+    tags = _usable_pois(responses).select(F.explode(_poi_types(F.col("poi"))).alias("tag"))
+    return tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+
+
+def poi_report(responses: DataFrame) -> DataFrame:
+    """``(report, name, n)``: POIs per business area (``area``) and per type tag (``type``), from one pass."""
+    poi = F.col("poi")
+    names = F.map_from_arrays(
+        F.array(F.lit("area"), F.lit("type")),
+        F.array(F.array_compact(F.array(_poi_area(poi))), F.coalesce(_poi_types(poi), F.array().cast("array<string>"))),
+    )
+    found = _usable_pois(responses).select(F.explode(names).alias("report", "names"))
+    return found.select("report", F.explode("names").alias("name")).groupBy("report", "name").agg(
+        F.count(F.lit(1)).alias("n")
+    )

@@ -9,6 +9,7 @@ from adpulse.operators import geo
 from adpulse.session import new_work_folder
 from adpulse.sources.geo_responses import usable_responses
 from adpulse.sources.tables import read_ad_log, read_table
+from adpulse.sources.text_files import read_geo_responses
 from adpulse.sources.versioned import VersionedTable
 
 AREA_CACHE_SCHEMA = T.StructType(
@@ -55,3 +56,8 @@ def poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.poi_type_counts(read_table(spark, data_dir, "geo_responses"))
+
+
+def poi_report_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Points of interest by business area and by type, from text files with one geocoder answer on each line."""
+    return geo.poi_report(read_geo_responses(spark, path))

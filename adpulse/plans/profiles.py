@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import identity, stores
+from adpulse.operators import audience, identity, stores
 from adpulse.operators import tags as T
 from adpulse.operators.profiles import user_profiles as build_profiles
 from adpulse.schema import DAILY_STORE_SCHEMA, TAG_STORE_SCHEMA
 from adpulse.session import new_work_folder
-from adpulse.sources.dictionaries import stopword_set
+from adpulse.sources.dictionaries import app_dictionary, stopword_set
+from adpulse.sources.raw_log import read_log_text, typed_log
 from adpulse.sources.tables import read_ad_log, read_table
-from adpulse.sources.versioned import VersionedTable
+from adpulse.sources.text_files import read_app_dictionary_lines, read_stopwords
+from adpulse.sources.versioned import VersionedParts, VersionedTable
 
 DEFAULT_DAY = "2026-11-07"
 
@@ -99,16 +101,22 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return unified(_profiles(spark, data_dir, with_areas=True), components)
 
 
-def unified_daily_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, root: str | None = None) -> DataFrame:
-    """Merged person profiles stored as daily tag strings in a store of their own."""
-    persons = unified_profiles(spark, data_dir).withColumnRenamed("component", "user_key")
-    rows = stores.daily_rows(persons, day)
-    table = VersionedTable(spark, root or new_work_folder(spark, "unified_daily_store"), DAILY_STORE_SCHEMA, ["day"])
+def _write_day(table: VersionedParts, rows: DataFrame, day: str, initial: DataFrame | None = None) -> DataFrame:
+    """The store after the upsert of one day's ``rows``. Files of other days stay as they are; the
+    first run also writes the ``initial`` store."""
     current = table.read()
+    current = initial if current is None else current.where(F.col("day") == day)
     merged = rows if current is None else stores.merge_daily(current, rows)
     return table.publish(merged).select("user_key", "day", "tags")
 
 
+def unified_daily_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, root: str | None = None) -> DataFrame:
+    """Merged person profiles stored as daily tag strings in a store of their own."""
+    persons = unified_profiles(spark, data_dir).withColumnRenamed("component", "user_key")
+    table = VersionedParts(spark, root or new_work_folder(spark, "unified_daily_store"), DAILY_STORE_SCHEMA, "day")
+    return _write_day(table, stores.daily_rows(persons, day), day)
+
+
 def tag_store_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The tag store after writing this log's user profiles into it."""
     table = VersionedTable(spark, root or new_work_folder(spark, "tag_store"), TAG_STORE_SCHEMA)
@@ -121,12 +129,9 @@ def tag_store_upsert(spark: SparkSession, data_dir: str, root: str | None = None
 
 def daily_profile_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, root: str | None = None) -> DataFrame:
     """The daily store after upserting each user's tag string under ``day``."""
-    table = VersionedTable(spark, root or new_work_folder(spark, "daily_store"), DAILY_STORE_SCHEMA, ["day"])
-    current = table.read()
-    if current is None:
-        current = read_table(spark, data_dir, "daily_store")
+    table = VersionedParts(spark, root or new_work_folder(spark, "daily_store"), DAILY_STORE_SCHEMA, "day")
     rows = stores.daily_rows(user_profiles(spark, data_dir), day)
-    return table.publish(stores.merge_daily(current, rows)).select("user_key", "day", "tags")
+    return _write_day(table, rows, day, read_table(spark, data_dir, "daily_store"))
 
 
 def profile_lookup(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -148,5 +153,20 @@ def recent_profiles(
     return stores.recent_profiles(read_table(spark, data_dir, "daily_store"), as_of, half_life)
 
 
+def audience_lookalikes(spark: SparkSession, data_dir: str, seed_tag: str | None = None) -> DataFrame:
+    """Stored users scored by likeness to those with ``seed_tag``, by default the app tag most users hold."""
+    store = read_table(spark, data_dir, "tag_store")
+    return audience.lookalikes(store, seed_tag or audience.most_held_tag(store, "APP"))
+
+
+def profiles_from_text(spark: SparkSession, logs: str, dictionary: str, stopwords: str) -> DataFrame:
+    """User profiles from text files alone: raw logs, the app dictionary and stopwords."""
+    return build_profiles(
+        typed_log(read_log_text(spark, logs)),
+        app_dictionary(read_app_dictionary_lines(spark, dictionary)),
+        read_stopwords(spark, stopwords),
+    )
+
+
 def stopwords_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stopword_set(read_table(spark, data_dir, "stopwords"))

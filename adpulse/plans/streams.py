@@ -19,13 +19,16 @@ from adpulse.sources.versioned import VersionedTable
 from adpulse.streaming import jobs
 from adpulse.streaming.sources import ad_log_stream
 
+#: Log files taken into one micro-batch, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
+
 
 def _root(spark: SparkSession, root: str | None, purpose: str) -> str:
     return (root or new_work_folder(spark, purpose)).rstrip("/")
 
 
 def stream_funnel_by_region(
-    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Running region funnel (sql rules) over the ad log read as a stream."""
     root = _root(spark, root, "stream_funnel_by_region")
@@ -40,7 +43,7 @@ def stream_funnel_by_region(
 
 
 def stream_hourly_funnel(
-    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Hourly funnel (sql rules) over the ad log read as a stream, late rows included."""
     root = _root(spark, root, "stream_hourly_funnel")
@@ -50,7 +53,7 @@ def stream_hourly_funnel(
 
 
 def stream_tag_store_upsert(
-    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The tag store kept current from the ad log read as a stream.
 

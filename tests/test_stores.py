@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import is_identified, primary_id
-from adpulse.plans import profiles, reports
-from adpulse.schema import TAG_STORE_SCHEMA
+from adpulse.plans import exports, profiles, reports
+from adpulse.schema import DAILY_STORE_SCHEMA, TAG_STORE_SCHEMA
 from adpulse.sources.tables import read_ad_log, read_table
-from adpulse.sources.versioned import VersionedTable
+from adpulse.sources.versioned import VersionedParts, VersionedTable
 from adpulse.streaming.sinks import StoreSink
 
 
@@ -22,6 +23,11 @@ def _code_point_sorted(cells):
     return ";".join(f"{t},{w}" for t, w in sorted(cells))
 
 
+def _files(root: str) -> set[tuple[str, int]]:
+    """Data files of a store with their times of change."""
+    return {(str(f), f.stat().st_mtime_ns) for f in Path(root, "versions").rglob("*.parquet")}
+
+
 def test_tag_store_upsert_replaces_keeps_and_reruns(spark, sf0001, scratch):
     root = os.path.join(scratch, "tags")
     first = {(r.user_key, r.tag): r.weight for r in profiles.tag_store_upsert(spark, sf0001, root=root).collect()}
@@ -42,11 +48,11 @@ def test_daily_store_upserts_one_day_and_is_partitioned(spark, sf0001, scratch):
     new = {(u, day): _code_point_sorted(c) for u, c in cells.items()}
     stored = {(r.user_key, r.day): r.tags for r in read_table(spark, sf0001, "daily_store").collect()}
     assert got == {**stored, **new}
-    versions = os.path.join(root, "versions")
-    (version,) = os.listdir(versions)
-    assert any(name.startswith("day=") for name in os.listdir(os.path.join(versions, version)))
+    before = _files(root)
     rerun = {(r.user_key, r.day): r.tags for r in profiles.daily_profile_store(spark, sf0001, day=day, root=root).collect()}
     assert rerun == got
+    after = _files(root)
+    assert before <= after and {Path(f).parent.name for f, _ in after - before} == {f"day={day}"}
 
 
 def test_expand_inverts_daily_strings(spark, sf0001, scratch):
@@ -102,6 +108,32 @@ def test_failed_write_leaves_the_old_version_published(spark, scratch):
     assert [tuple(r) for r in table.read().collect()] == [("u", "a", 1)]
 
 
+def test_parts_are_replaced_one_by_one(spark, scratch):
+    def rows(*found):
+        return spark.createDataFrame(list(found), "user_key string, day string, tags string")
+
+    table = VersionedParts(spark, os.path.join(scratch, "parts"), DAILY_STORE_SCHEMA, "day")
+    assert table.read() is None and table.publish(rows()).count() == 0
+    table.publish(rows(("u", "1", "a"), ("v", "1", "b"), ("u", "2", "c"), ("u", None, "d")))
+    table.publish(rows(("w", "1", "e")), "again")
+    assert table.has_update("again") and not table.has_update("gain")
+    assert {tuple(r) for r in table.read().select("user_key", "day", "tags").collect()} == {
+        ("w", "1", "e"), ("u", "2", "c"), ("u", None, "d")
+    }
+    plan = table.read()._jdf.queryExecution().toString()
+    assert "DataFilters: []" in plan
+    table.publish(rows())
+    assert table.read().count() == 3
+
+
+def test_export_has_a_folder_for_each_province_and_city(spark, odd, scratch):
+    target = os.path.join(scratch, "json")
+    found = exports.region_counts_json_export(spark, odd, target).select("provincename", "cityname").distinct()
+    folders = {f.parent for f in Path(target).rglob("*.json")}
+    assert len(folders) == found.count()
+    assert all(f.name.startswith("cityname=") and f.parent.name.startswith("provincename=") for f in folders)
+
+
 @pytest.mark.parametrize("keys", [("appid",), ("provincename", "cityname")])
 def test_reach_within_bounds(spark, sf001, keys):
     log = read_ad_log(spark, sf001)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pathlib import Path
 
 from adpulse.operators import geo
-from adpulse.plans import exports
+from adpulse.plans import exports, profiles
+from adpulse.plans import geo as geo_jobs
 from adpulse.sources.dictionaries import app_dictionary, stopword_set
 from adpulse.sources.text_files import read_app_dictionary_lines, read_geo_responses, read_stopwords
+from tests.rows import raw_line
 
 
 def _line(name: str, appid: str) -> str:
@@ -34,6 +36,24 @@ def test_geocoder_lines(spark, scratch):
     assert [(r["area"], r["n"]) for r in areas] == [("Harbour", 1)] * 2
 
 
+def test_profiles_and_poi_report_from_files_alone(spark, scratch):
+    # The event, the app and the answer are made up for the test.
+    line = raw_line(sessionid="s" * 85, imei="7", appid="X1", keywords="harbour|weather", adplatformproviderid="9")
+    for folder, text in {
+        "logs": f"{line}\r\n{line}\nshort\n",
+        "apps": _line("Quay", "X1") + "\n",
+        "words": "weather\n",
+        "answers": '{"status": "1", "regeocode": {"pois": [{"type": "Food;Tea;", "businessarea": "Pier"}, {"type": "Food"}]}}\n[',
+    }.items():
+        Path(scratch, folder).mkdir()
+        Path(scratch, folder, "part.txt").write_text(text)
+    found = profiles.profiles_from_text(spark, *(f"{scratch}/{f}" for f in ("logs", "apps", "words")))
+    weights = {r["tag"]: r["weight"] for r in found.where("user_key = 'IM: 7'").collect()}
+    assert weights["APPQuay"] == weights["Kharbour"] == weights["CN9"] == 2 and "Kweather" not in weights
+    report = {tuple(r) for r in geo_jobs.poi_report_from_text(spark, f"{scratch}/answers").collect()}
+    assert report == {("area", "Pier", 1), ("type", "TFood", 2), ("type", "TTea", 1)}
+
+
 def test_flags_follow_the_published_file(spark, scratch):
     """An app that only an earlier file had keeps its name but not its flag."""
     first, second = Path(scratch, "first"), Path(scratch, "second")

@@ -57,9 +57,9 @@ def stream_tag_store_upsert(
 ) -> DataFrame:
     """The tag store kept current from the ad log read as a stream.
 
-    Running profile weights per (user_key, tag) are the stream's state; every
-    micro-batch writes the cells it changed into the store, replacing the
-    stored weight as the batch upsert does. Once all input is processed the
+    Running profile weights per (user_key, tag) are the stream's state; the
+    cells that changed replace the stored weights at the end of a run, as in
+    the batch upsert. Once all input is processed the
     store equals the batch upsert of the whole log into the starting store.
     """
     root = _root(spark, root, "stream_tag_store_upsert")

@@ -43,7 +43,6 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.last_version: str | None = None
 
     def version_path(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
@@ -70,18 +69,8 @@ class VersionedTable:
         rows.write.mode("errorifexists").parquet(self.version_path(version))
         marker = self.spark.createDataFrame([(version,)], "value string")
         marker.coalesce(1).write.mode("errorifexists").text(f"{self.root}/published/version={version}")
-        self.last_version = version
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
-    def remove_version(self, version: str) -> None:
-        """Delete a version and its marker. Callers remove only versions they
-        published themselves and that are no longer the newest."""
-        sc = self.spark.sparkContext
-        conf = sc._jsc.hadoopConfiguration()
-        for path in (f"{self.root}/published/version={version}", self.version_path(version)):
-            hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
-
 
 class VersionedParts:
     """A Parquet table in parts, one for each value of the text column ``column``.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.funnel import COUNT_MEASURES, MONEY_MEASURES, conditions
 from adpulse.operators.reports import request_hour
 from adpulse.sources.versioned import VersionedTable
-from adpulse.streaming.sinks import StoreSink
+from adpulse.streaming.sinks import ChangeSink
 
 
 def _streaming_measures(rules: str) -> list:
@@ -63,14 +63,15 @@ def run_into_store(
 
     Runs the aggregation in update mode with an ``availableNow`` trigger, which
     processes every file present at start in bounded micro-batches and then
-    stops; calling it again with the same ``checkpoint`` resumes where the last
-    run ended. A production deployment runs the same query with a processing
-    time trigger instead.
+    merges their changes; calling it again with the same ``checkpoint`` resumes
+    where the last run ended, be it before the merge. The changes are kept in a
+    folder beside the checkpoint.
     """
+    sink = ChangeSink(aggregated.sparkSession, f"{checkpoint.rstrip('/')}-changes", table.schema)
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(StoreSink(table, keys, initial))
+        .foreachBatch(sink)
         .trigger(availableNow=True)
     )
     if name:
@@ -82,6 +83,7 @@ def run_into_store(
         raise TimeoutError(f"streaming query {name or query.id} did not finish in {timeout_seconds}s")
     if query.exception() is not None:
         raise query.exception()
+    sink.merge_into(table, keys, initial)
     current = table.read()
     if current is None:
         if initial is not None:

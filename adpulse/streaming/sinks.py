@@ -1,20 +1,24 @@
-"""Merging micro-batches of updated groups into a versioned store.
+"""Merging updated groups of a stream into a versioned store.
 
 An aggregation in update mode emits, per micro-batch, only the groups whose
-running totals changed, each with its full new total. Merging replaces the
-stored row of each such group and keeps all others, so the published store is
-always the complete running result. Replacing (never adding) makes the merge
-idempotent: a micro-batch replayed after a failure yields the same store.
+running totals changed, each with its full new total. The micro-batches write
+these changes side by side, so a step costs what it changed and not what the
+store holds. One merge at the end of a run replaces the stored row of each
+changed group by its latest total. Replacing (never adding) makes this
+idempotent: a micro-batch or a merge repeated after a failure yields the same
+store.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.sources.versioned import VersionedTable
 
@@ -29,53 +33,53 @@ def replace_groups(store: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return kept.select(*cols).unionByName(updates.select(*cols))
 
 
-class StoreSink:
-    """``foreachBatch`` handler that merges each micro-batch into ``table``.
+class ChangeSink:
+    """``foreachBatch`` handler that keeps the changes of each micro-batch under ``root``.
 
-    ``initial`` is the store to start from when nothing is published yet (for
-    example a tag store written by the batch job); otherwise the store starts
-    empty.
+    - ``<root>/batches/batch=<id>/try=<name>/``   the groups that a micro-batch changed
+    - ``<root>/merged/batch=<id>/``   a marker for the last micro-batch of every merge
 
-    Every micro-batch publishes a complete new version. To keep a long-running
-    stream from piling up copies, the sink deletes versions it published
-    itself earlier in the same run, keeping the newest ``keep_versions``;
-    readers of the version before the newest have one trigger interval to
-    finish. Versions from other runs are never touched.
+    ``root`` belongs to one checkpoint of the stream, which numbers the micro-batches.
     """
 
-    def __init__(
-        self,
-        table: VersionedTable,
-        keys: Sequence[str],
-        initial: DataFrame | None = None,
-        keep_versions: int = 2,
-    ):
-        if keep_versions < 1:
-            raise ValueError("keep_versions must be at least 1")
-        self.table = table
-        self.keys = list(keys)
-        self.initial = initial
-        self.keep_versions = keep_versions
-        self.published: list[str] = []
-
-    def _current(self, like: DataFrame) -> DataFrame:
-        current = self.table.read()
-        if current is not None:
-            return current
-        if self.initial is not None:
-            return self.initial.select(*[f.name for f in self.table.schema.fields])
-        return like.sparkSession.createDataFrame([], self.table.schema)
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the micro-batch twice (its keys and its rows); keeping
-        # it avoids running the stateful aggregation a second time.
-        updates = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.table.schema.fields]).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        changed = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        changed.write.parquet(f"{self.root}/batches/batch={batch_id}/try={uuid.uuid4().hex}")
+
+    def _last_merged(self) -> int:
+        try:
+            merged = self.spark.read.schema("value string, batch long").text(f"{self.root}/merged")
+        except AnalysisException:
+            return -1
+        last = merged.agg(F.max("batch").alias("batch")).first()["batch"]
+        return -1 if last is None else last
+
+    def _changes(self) -> DataFrame | None:
+        """The changes that no merge has taken in yet, with their ``batch``."""
+        added = [T.StructField("batch", T.LongType()), T.StructField("try", T.StringType())]
         try:
-            self.table.publish(replace_groups(self._current(updates), updates, self.keys))
-        finally:
-            updates.unpersist()
-        self.published.append(self.table.last_version)
-        while len(self.published) > self.keep_versions:
-            self.table.remove_version(self.published.pop(0))
+            found = self.spark.read.schema(T.StructType([*self.schema.fields, *added])).parquet(f"{self.root}/batches")
+        except AnalysisException:
+            return None
+        return found.where(F.col("batch") > self._last_merged()).drop("try")
+
+    def merge_into(self, table: VersionedTable, keys: Sequence[str], initial: DataFrame | None = None) -> None:
+        """Publish ``table`` with the latest total of every changed group. It starts from ``initial``,
+        or empty, when nothing is published yet."""
+        changes = self._changes()
+        last = None if changes is None else changes.agg(F.max("batch").alias("batch")).first()["batch"]
+        if last is None:
+            return
+        totals = F.struct(*[name for name in self.schema.names if name not in keys])
+        latest = changes.groupBy(*keys).agg(F.max_by(totals, "batch").alias("totals")).select(*keys, "totals.*")
+        current = table.read()
+        if current is None:
+            current = self.spark.createDataFrame([], self.schema) if initial is None else initial
+        table.publish(replace_groups(current.select(*self.schema.names), latest, keys))
+        marker = self.spark.createDataFrame([(str(last),)], "value string")
+        marker.coalesce(1).write.mode("append").text(f"{self.root}/merged/batch={last}")

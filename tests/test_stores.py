@@ -15,7 +15,7 @@ from adpulse.plans import exports, profiles, reports
 from adpulse.schema import DAILY_STORE_SCHEMA, TAG_STORE_SCHEMA
 from adpulse.sources.tables import read_ad_log, read_table
 from adpulse.sources.versioned import VersionedParts, VersionedTable
-from adpulse.streaming.sinks import StoreSink
+from adpulse.streaming.sinks import ChangeSink
 
 
 def _code_point_sorted(cells):
@@ -87,13 +87,16 @@ def test_unified_daily_store_is_separate(spark, sf0001, scratch):
     assert set(os.listdir(root)) == {"versions", "published"}
 
 
-def test_replayed_micro_batch_changes_nothing(spark, scratch):
-    table = VersionedTable(spark, os.path.join(scratch, "replayed"), TAG_STORE_SCHEMA)
-    sink = StoreSink(table, ["user_key", "tag"])
-    sink(spark.createDataFrame([("u", "a", 1), ("u", "b", 2), (None, "a", 3)], TAG_STORE_SCHEMA), 0)
+def test_repeated_micro_batches_and_merges_change_nothing(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "repeated"), TAG_STORE_SCHEMA)
+    sink, keys = ChangeSink(spark, os.path.join(scratch, "changes"), TAG_STORE_SCHEMA), ["user_key", "tag"]
+    sink.merge_into(table, keys)
+    assert table.read() is None
+    sink(spark.createDataFrame([("u", "a", 9), ("u", "b", 2), (None, "a", 3)], TAG_STORE_SCHEMA), 0)
     update = spark.createDataFrame([("u", "a", 5), (None, "a", 7)], TAG_STORE_SCHEMA)
-    for _ in range(2):
-        sink(update, 1)
+    for batch_id in (1, 1, 2):
+        sink(update, batch_id)
+        sink.merge_into(table, keys)
         assert Counter(map(tuple, table.read().collect())) == Counter([("u", "a", 5), ("u", "b", 2), (None, "a", 7)])
 
 

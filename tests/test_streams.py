@@ -60,9 +60,8 @@ def test_null_and_spaced_keys_are_groups(spark, odd, scratch):
     )
 
 
-def test_one_run_keeps_only_its_newest_versions(spark, sf0001, scratch):
-    """Four files taken one per micro-batch in a single run: the sink deletes the
-    versions it wrote earlier in the run, and the result is unchanged."""
+def test_one_run_writes_the_store_once(spark, sf0001, scratch):
+    """Four files taken one per micro-batch in a single run give one version of the store."""
     data = os.path.join(scratch, "data")
     log_dir = os.path.join(data, "ad_log.parquet")
     log = read_ad_log(spark, sf0001)
@@ -70,6 +69,5 @@ def test_one_run_keeps_only_its_newest_versions(spark, sf0001, scratch):
     root = os.path.join(scratch, "region")
     got = streams.stream_funnel_by_region(spark, data, root=root, max_files_per_trigger=1)
     assert_same_rows(got, reports.funnel_by_region_sql(spark, data))
-    versions = os.listdir(os.path.join(root, "store", "versions"))
-    markers = [m for m in os.listdir(os.path.join(root, "store", "published")) if m.startswith("version=")]
-    assert len(versions) == 2 and len(markers) == 2
+    assert len(os.listdir(os.path.join(root, "checkpoint-changes", "batches"))) == 4
+    assert len(os.listdir(os.path.join(root, "store", "versions"))) == 1

@@ -3,8 +3,8 @@
 A rotated direction is coded by the signs of its components, with one stored
 number that corrects the code's length. From the code of one vector and the
 rounded direction of another follows an unbiased estimate of their cosine and a
-bound on its error. Vectors meet in tables keyed by bits of further rotations;
-only those with a partner whose estimate may reach the threshold are compared
+bound on its error. Vectors meet in tables keyed by the sides of random planes
+they lie on, each table with planes of its own; only those with a partner whose estimate may reach the threshold are compared
 exactly, in double precision.
 
 A table entry with many vectors is cut into blocks, and every pair of blocks is
@@ -36,15 +36,14 @@ BLOCK = 1024
 SEED = 7
 
 
-def _rotations(dimension: int, number: int) -> np.ndarray:
-    """Random orthogonal matrices, side by side."""
-    random = np.random.default_rng(SEED)
-    return np.hstack([np.linalg.qr(random.normal(size=(dimension, dimension)))[0] for _ in range(number)])
+def _rotation(dimension: int) -> np.ndarray:
+    """A random orthogonal matrix."""
+    return np.linalg.qr(np.random.default_rng(SEED).normal(size=(dimension, dimension)))[0]
 
 
 def _table_shape(vectors: int, threshold: float, recall: float) -> tuple[int, int]:
     """Bits of a key and number of tables: a few unrelated vectors share a key, and a pair at
-    the threshold shares one with probability ``recall``."""
+    the threshold shares one with probability ``recall`` if no two bits depend on each other."""
     bits = max(6, round(math.log2(max(vectors, 1))) - 3)
     same_bit = 1 - math.acos(threshold) / math.pi
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - same_bit**bits))
@@ -57,10 +56,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _coded(vectors: DataFrame, dimension: int, bits: int, tables: int) -> DataFrame:
     """``vectors`` (``id``, ``vector``) with ``keys`` for the tables, ``rounded`` direction and ``factor``."""
-    first = _rotations(dimension, 1)
-    others = _rotations(dimension, 1 + max(1, math.ceil(4 * bits / dimension)))[:, dimension:]
-    random = np.random.default_rng(SEED + 1)
-    picks = np.stack([random.choice(others.shape[1], bits, replace=others.shape[1] < bits) for _ in range(tables)])
+    rotation = _rotation(dimension)
+    planes = np.random.default_rng(SEED + 1).normal(size=(tables, dimension, bits))
+    places = 1 << np.arange(bits)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,11 +66,8 @@ def _coded(vectors: DataFrame, dimension: int, bits: int, tables: int) -> DataFr
                 continue
             x = _matrix(batch["vector"])
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            turned = x @ first
-            signs = (x @ others > 0).astype(np.int64)
-            keys = np.zeros((len(x), tables), np.int64)
-            for bit in range(bits):
-                keys = keys << 1 | signs[:, picks[:, bit]]
+            turned = x @ rotation
+            keys = np.stack([(x @ of_table > 0) @ places for of_table in planes], axis=1)
             keys = keys * tables + np.arange(tables)
             scale = np.abs(turned).max(axis=1, keepdims=True) / 127
             rounded = np.where(turned > 0, np.maximum(np.rint(turned / scale), 1), np.minimum(np.rint(turned / scale), -1))

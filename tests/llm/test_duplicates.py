@@ -229,3 +229,19 @@ def test_vector_links_against_brute_force(spark):
         assert (found[900 + i]["n_links"], found[900 + i]["component_id"]) == (0, 900 + i)
     assert (found[None]["n_links"], found[None]["component_id"], found[None]["kept"]) == (0, None, False)
     assert embedding_dedup.near_duplicate_vectors(table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("vectors", [2_000, 500_000, 4_000_000])
+def test_pairs_at_the_threshold_share_a_key(spark, vectors):
+    """Pairs with a cosine of 0.9 in the tables for so many vectors; keys have 8, 16 and 19 bits."""
+    random_ = np.random.default_rng(11)
+    a, b = random_.normal(size=(2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([a, 0.9 * a + math.sqrt(1 - 0.9**2) * b]))]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    shape = embedding_dedup._table_shape(vectors, 0.9, embedding_dedup.RECALL)
+    coded = embedding_dedup._coded(table, 64, *shape).select("id", "keys").collect()
+    keys = np.array([r["keys"] for r in sorted(coded, key=lambda r: r["id"])])
+    assert (keys[:4000] == keys[4000:]).any(axis=1).mean() > embedding_dedup.RECALL - 0.01

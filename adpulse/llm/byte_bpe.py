@@ -77,14 +77,14 @@ def decode_ids(codec: Codec, packed: bytes) -> bytes:
     return codec.texts.decode_bytes(np.frombuffer(packed, "<u4").tolist())
 
 
-def encoded_texts(docs: DataFrame, rank_lines: bytes) -> DataFrame:
-    """``(doc_id, ids)`` for every row: the packed ids of its text, each text encoded in one piece."""
+def encoded_texts(docs: DataFrame, rank_lines: bytes, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``ids`` for every row: the packed ids of its text, each text encoded in one piece."""
 
     def start() -> Callable[[str | None], tuple[bytes]]:
         codec = encoding(rank_lines)
         return lambda text: (encode_text(codec, text),)
 
-    return map_texts(docs, ["doc_id"], "text", "ids binary", start)
+    return map_texts(docs, list(keep), "text", "ids binary", start)
 
 
 def _boundaries(split: regex.Pattern, text: str, first: int, last: int) -> list[int]:

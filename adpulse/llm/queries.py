@@ -25,6 +25,7 @@ from adpulse.llm import (
     suffix_dedup,
     token_counts,
 )
+from adpulse.llm.texts import in_written_order
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
@@ -89,6 +90,10 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 
 def training_files(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` as packed token ids, with the number of tokens."""
-    encoded = byte_bpe.encoded_texts(docs, tokenizer_file(RANKS, tokenizer_dir))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """``docs`` as packed token ids, with the number of tokens.
+
+    ``docs`` is a table read from files in training order; ``position`` keeps that order.
+    """
+    ordered = in_written_order(docs.select("doc_id", "text"))
+    encoded = byte_bpe.encoded_texts(ordered, tokenizer_file(RANKS, tokenizer_dir), ("doc_id", "position"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "position")

@@ -7,11 +7,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from adpulse.session import bounded_broadcast
+
 #: Rows of long texts that are sent to Python at a time; Spark's default suits short rows.
 ROWS_PER_BATCH = 1000
 
@@ -52,6 +54,24 @@ def map_texts(
     return chosen.mapInArrow(run, schema)
 
 
+def in_written_order(table: DataFrame, position: str = "position") -> DataFrame:
+    """``table`` with the column ``position``: 0, 1, 2, ... in the order in which its rows were written.
+
+    Reading deals files to tasks by size, so the rows come in another order.
+    ``table`` must be read from the Parquet files of one write, whose names number its partitions.
+    """
+    rows = table.select(
+        F.struct("*").alias("row"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at")
+    )
+    number = F.regexp_extract("file", r"\Apart-(\d+)", 1).try_cast("long")
+    # One row for each file.
+    earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    starts = sizes.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    placed = rows.join(bounded_broadcast(starts), "file")
+    return placed.select("row.*", (F.col("start") + F.col("at")).alias(position))
+
+
 def equal_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """The rows of each value of a whole-number ``column`` from batches that are sorted by it."""
     held: list[pa.RecordBatch] = []

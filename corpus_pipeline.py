@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn the texts into token ids."""
+    """Turn the texts into token ids; ``position`` is a text's place in the training order."""
     limit_batches(spark)
     return queries.training_files(docs)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
-from adpulse.llm import mixing, sharding
+from adpulse.llm import mixing, queries, sharding
 from adpulse.llm.running import running_totals
 
 DOCUMENTS = "doc_id long, text string, source string, target string, row string"
@@ -86,6 +88,18 @@ def test_training_order_repeats_whole_rows(spark):
     assert mixing.mixed_documents(docs.where("false")).count() == 0
 
 
+def test_encoded_texts_keep_the_training_order(spark, scratch):
+    """Over files of very different sizes, which are not read in the order of their names."""
+    with open(f"{scratch}/{queries.RANKS}", "wb") as ranks:
+        ranks.writelines(base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256))
+    rows = [(i, random.Random(i).randbytes(40 * (i // 100) ** 2).hex(), "s") for i in range(1000)]
+    in_order = _docs(spark, rows).repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id")
+    in_order.write.parquet(f"{scratch}/mixed")
+    found = queries.training_files(spark.read.parquet(f"{scratch}/mixed"), scratch).collect()
+    assert [r["doc_id"] for r in found] != list(range(1000))
+    assert sorted((r["position"], r["doc_id"], r["n_tokens"]) for r in found) == [(i, i, len(t)) for i, t, _ in rows]
+
+
 def test_running_totals_cross_buckets(spark):
     rows = spark.range(0, 3000, 1, 7).selectExpr(
         "if(id % 3 = 0, null, 'g') AS g", "xxhash64(id) AS at", "id AS value", "'x' AS bucket"

@@ -130,10 +130,19 @@ def document_languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def _with_letters(text: str | None) -> tuple[bool]:
+    return (text is not None and _LETTER.search(text) is not None,)
+
+
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language; filters are learnt from their own labels."""
+    """The rows of ``docs`` whose text is in some language; filters are learnt from their own labels.
+
+    Without any label no language can be learnt; then all texts with a letter stay."""
     filters = train_language_filters(docs)
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
-    found = identify_languages(docs.select(rest, "text"), filters, ["rest", "text"])
-    known = found.where(F.col("lang_pred") != UNKNOWN)
+    texts = docs.select(rest, "text")
+    if filters.languages:
+        known = identify_languages(texts, filters, ["rest", "text"]).where(F.col("lang_pred") != UNKNOWN)
+    else:
+        known = map_texts(texts, ["rest", "text"], "text", "letters boolean", lambda: _with_letters).where("letters")
     return known.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])

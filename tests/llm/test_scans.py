@@ -108,3 +108,11 @@ def test_scan_and_redaction(docs):
         if "[secret]" not in row["text"]:
             assert row["text"] in given
     assert secret_scan.documents_with_secrets(docs.where("false")).count() == 0
+
+
+def test_texts_without_any_label_stay(spark):
+    rows = [(1, "plain words", None), (2, None, None), (3, "12 + 3", None), (4, "слово", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.drop_unidentified(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]

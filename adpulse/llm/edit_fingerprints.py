@@ -1,12 +1,14 @@
 """Fingerprints of texts whose likeness follows their edit distance.
 
-From content-chosen places of a text a random walk runs over the characters: at
-each step it notes the character and then stays or moves on, by a coin that all
-texts share for this step and character. Texts that differ by an insertion fall
-into step again, so few edits change few of the noted characters. A sample of
-the steps gives a code for each place. The fingerprint keeps, for each of 64
-shared orders, the first code of the text; equal positions of two fingerprints
-estimate how much the texts share.
+A random walk runs over the whole text: at each step it stays at its character
+or moves on, by a coin that all texts share for this step and character. At some
+places, chosen by the characters there, it waits for the next multiple of a power
+of two, the larger the rarer. So the walks of two texts soon fall into step again
+after an insertion or deletion, and few edits change few of the steps, while
+passages that are repeated, missing or in another order count as such. A fingerprint samples 64 steps of several walks and
+notes the characters found there. The sampled steps depend only on the length
+of the walk, and walks of different lengths share as many as the shorter one
+can have; equal positions of two fingerprints estimate the share of equal steps.
 
 Similar texts are searched by bands, each a sample of the positions: what agrees
 with a query in a whole band is verified over all positions.
@@ -27,19 +29,56 @@ from adpulse.session import stored_table
 
 #: Positions of a fingerprint, each one byte.
 POSITIONS = 64
-STEPS = 32
-SAMPLED_STEPS = 12
-#: One place in so many starts a walk.
-SPACING = 16
-#: Bands of a search. Of texts that are 80 % alike it finds about 97 %, of more similar ones nearly all.
+#: Walks over a text, so that one which stays out of step weighs less.
+WALKS = 16
+#: Characters noted at a sampled step.
+NOTED = 3
+#: Bands of a search. It finds nearly all texts that are at least 80 % alike.
 BANDS = 16
 _CHARACTERS_AT_ONCE = 1 << 18
+#: Texts that are walked together, and characters of each after which the samples are taken.
+_TEXTS_AT_ONCE = 256
+_SLICE = 1 << 10
+
+#: Coins repeat after so many steps; characters share them in so many kinds.
+_COIN_STEPS = 1 << 14
+_KIND_BITS = 6
+#: Places wait for a multiple of 2, 4, ... steps; one in ``RARITY`` for 2 or more, half as many for each next one.
+_WAITS = 10
+RARITY = 4
+
+
+def _stays(random: np.random.Generator) -> np.ndarray:
+    """For each kind of place and step, how many steps a walk that arrives then stays there."""
+    moves = random.random((1 << _KIND_BITS, _COIN_STEPS)) < 0.5
+    stays = np.ones(moves.shape, np.uint8)
+    for step in range(2 * _COIN_STEPS - 1, -1, -1):
+        at, following = step % _COIN_STEPS, (step + 1) % _COIN_STEPS
+        stays[:, at] = np.where(moves[:, at], 1, np.minimum(stays[:, following], 254) + 1)
+    steps = np.arange(_COIN_STEPS)
+    waits = [(1 << k) - steps % (1 << k) for k in range(1, _WAITS + 1)]
+    return np.array([*stays, *waits], np.uint16).ravel()
+
+
+def _sampled_steps(random: np.random.Generator) -> np.ndarray:
+    """For each position growing steps; the last one inside a walk is a uniform sample of its steps.
+
+    These are the places of the records in an endless row of random numbers."""
+    rows = []
+    for _ in range(POSITIONS):
+        steps = [0]
+        while steps[-1] < 1 << 52:
+            steps.append(int((steps[-1] + 1) / (1 - random.random())))
+        rows.append(steps)
+    longest = max(map(len, rows))
+    return np.array([row + [1 << 62] * (longest - len(row)) for row in rows])
+
 
 _random = np.random.default_rng(20)
-_COINS = _random.integers(1 << 31, 1 << 32, STEPS, np.uint32) | np.uint32(1)
-_SAMPLE = frozenset(_random.choice(STEPS, SAMPLED_STEPS, replace=False).tolist())
-_PLACES = _random.integers(1, 1 << 32, 4, np.uint32) | np.uint32(1)
-_ORDERS = _random.integers(1, 1 << 32, (POSITIONS, 1), np.uint32) | np.uint32(1)
+_STAYS = _stays(_random)
+_SAMPLED = _sampled_steps(_random)
+#: Where in the row of coins each walk starts.
+_STARTS = _random.integers(0, _COIN_STEPS, WALKS)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -48,63 +87,68 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint32(16))
 
 
-def _codes(characters: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A code for the walk from each place ``at``."""
-    at = at.copy()
-    code = np.zeros(len(at), np.uint32)
-    for step in range(STEPS):
-        seen = characters[at]
-        if step in _SAMPLE:
-            code = (code ^ seen) * np.uint32(0x01000193) + np.uint32(step)
-        at += (seen * _COINS[step]) >> np.uint32(31)
-    return _mix(code)
+def _kinds(characters: np.ndarray) -> np.ndarray:
+    """The kind of each place that has ``NOTED`` characters: by the first one, or by all if it is one to wait at."""
+    size = len(characters) - NOTED + 1
+    context = np.zeros(size, np.uint32)
+    for i in range(NOTED):
+        context = _mix(context ^ characters[i : i + size]) + np.uint32(i + 1)
+    kinds = _mix(characters[:size]) >> np.uint32(32 - _KIND_BITS)
+    for k in range(_WAITS):
+        kinds[context < np.uint32((1 << 32) // RARITY >> k)] = (1 << _KIND_BITS) + k
+    return kinds.astype(np.uint8)
+
+
+def _walked(texts: list[str]) -> np.ndarray:
+    """Fingerprints of texts that are sorted by falling length."""
+    gap = "\0" * (NOTED - 1)
+    characters = np.frombuffer("".join(t + gap for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    parts = range(0, len(characters) - NOTED + 1, _CHARACTERS_AT_ONCE)
+    kinds = np.concatenate([_kinds(characters[a : a + _CHARACTERS_AT_ONCE + NOTED - 1]) for a in parts] or [[]])
+    lengths = np.array([len(t) for t in texts])
+    offsets = np.concatenate([[0], np.cumsum(lengths + NOTED - 1)[:-1]])
+    found = np.full((len(texts), POSITIONS), 255, np.uint8)
+    walk = np.arange(POSITIONS) % WALKS
+    step = np.tile(_STARTS, (len(texts), 1))
+    for start in range(0, lengths[0], _SLICE):
+        n = int((lengths > start).sum())
+        size = min(_SLICE, int(lengths[0]) - start)
+        active = np.searchsorted(-lengths, -np.arange(start, start + size))
+        arrivals = np.empty((size, n, WALKS), np.int64)
+        for i, k in enumerate(active.tolist()):
+            arrivals[i] = step[:n]
+            row = kinds[offsets[:k] + (start + i)].astype(np.int64) * _COIN_STEPS
+            step[:k] += _STAYS[row[:, None] + (step[:k] & (_COIN_STEPS - 1))]
+        ends = (step[:n] - _STARTS)[:, walk]
+        last = (_SAMPLED < ends[:, :, None]).sum(axis=2) - 1
+        sampled = _SAMPLED[np.arange(POSITIONS), last]
+        text, position = np.nonzero(sampled >= (arrivals[0] - _STARTS)[:, walk])
+        sampled, of_walk = sampled[text, position], walk[position]
+        at, half = np.zeros(len(text), np.int64), _SLICE // 2
+        while half:
+            later = np.minimum(at + half, size - 1)
+            at = np.where(arrivals[later, text, of_walk] - _STARTS[of_walk] <= sampled, later, at)
+            half //= 2
+        code = sampled.astype(np.uint32)
+        for i in range(NOTED):
+            code = _mix(code ^ characters[offsets[text] + start + at + i]) + np.uint32(i + 1)
+        found[text, position] = code % np.uint32(255)
+    return found
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
-    """A row of ``POSITIONS`` bytes for each text; all 255 for an empty one."""
-    least = np.full((len(texts), POSITIONS), 0xFFFFFFFF, np.uint32)
-    gap = "\0" * STEPS
-    group: list[int] = []
-    size = 0
-
-    def walk(owners: list[int], parts: list[str]) -> None:
-        characters = np.frombuffer(gap.join([*parts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        starts = np.concatenate([[0], np.cumsum(lengths + STEPS)[:-1]])
-        context = sum(characters[i : len(characters) - 3 + i] * _PLACES[i] for i in range(4))
-        chosen = _mix(context) < np.uint32((1 << 32) // SPACING)
-        chosen &= characters[:-3] != 0
-        chosen[starts] = True
-        at = np.flatnonzero(chosen)
-        codes = _codes(characters, at)
-        first = np.searchsorted(at, starts)
-        ordered = _mix(codes[None, :] * _ORDERS)
-        found = np.minimum.reduceat(ordered, first, axis=1).T
-        np.minimum.at(least, owners, found)
-
-    def flush() -> None:
-        if group:
-            walk(group, [texts[i] for i in group])
-            group.clear()
-
-    for i, text in enumerate(texts):
-        if len(text) > _CHARACTERS_AT_ONCE:
-            for start in range(0, len(text), _CHARACTERS_AT_ONCE):
-                walk([i], [text[start : start + _CHARACTERS_AT_ONCE + STEPS]])
-        elif text:
-            group.append(i)
-            size += len(text) + STEPS
-            if size > _CHARACTERS_AT_ONCE:
-                flush()
-                size = 0
-    flush()
-    return (least & np.uint32(0xFF)).astype(np.uint8)
+    """A row of ``POSITIONS`` bytes for each text; all 255 for an empty one and only for that."""
+    found = np.full((len(texts), POSITIONS), 255, np.uint8)
+    by_length = sorted((i for i, text in enumerate(texts) if text), key=lambda i: -len(texts[i]))
+    for start in range(0, len(by_length), _TEXTS_AT_ONCE):
+        together = by_length[start : start + _TEXTS_AT_ONCE]
+        found[together] = _walked([texts[i] for i in together])
+    return found
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated share that texts have in common, from rows of fingerprints: 0 to 1."""
-    equal = (a == b).mean(axis=-1)
-    return 2 * equal / (1 + equal)
+    """Estimated share of equal steps in the walks of texts, from rows of fingerprints: 0 to 1."""
+    return (a == b).mean(axis=-1)
 
 
 def edited(text: str, following: str) -> str:
@@ -220,7 +264,7 @@ def _agree(part: Column, positions: int) -> Column:
 def _banded(printed: DataFrame) -> DataFrame:
     """A row for each band of every distinct fingerprint, with the smallest id that has it.
 
-    All positions follow orders of their own, so each run of them is a random sample."""
+    All positions sample steps of their own, so each run of them is a random sample."""
     digits = 2 * POSITIONS // BANDS
     runs = F.array(*[F.substring("fingerprint", 1 + i * digits, digits) for i in range(BANDS)])
     distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
@@ -242,5 +286,5 @@ def similar_texts(queries: DataFrame, printed: DataFrame, least: float = 0.8) ->
     # A pair that agrees in several bands counts in the first of them.
     first = F.array_min(F.filter(bands, lambda band: _agree(band, POSITIONS // BANDS)))
     equal = F.size(F.filter(positions, lambda position: _agree(position, 1))) / POSITIONS
-    found = met.where(F.col("band") == first).select("query_id", "doc_id", (2 * equal / (1 + equal)).alias("likeness"))
+    found = met.where(F.col("band") == first).select("query_id", "doc_id", equal.alias("likeness"))
     return found.where(F.col("likeness") >= least)

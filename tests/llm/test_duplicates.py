@@ -177,6 +177,19 @@ def test_likeness_falls_with_edits():
     assert near[0] == 1 and near[1] > 0.85 and near[1] > near[2] > near[3] > near[4] and near[4] < 0.1 and near[5] == 0
 
 
+def test_repeated_passages_and_their_order_count():
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(800)]
+    text, line, other = " ".join(words[:400]), "the same line again\n" * 300, " ".join(words[400:])
+    half = len(text) // 2
+    texts = [text, text * 3, text[half:] + text[:half], line, edit_fingerprints.edited(line, other * 3)]
+    prints = edit_fingerprints.fingerprints(texts)
+    near = edit_fingerprints.likeness
+    assert 0.15 < near(prints[0], prints[1]) < 0.5
+    assert near(prints[0], prints[2]) < 0.2
+    assert 0.3 < near(prints[3], prints[4]) < 0.7
+
+
 def test_search_by_bands_against_brute_force(spark):
     rng = random.Random(9)
     texts = []

@@ -19,11 +19,13 @@ from adpulse.llm import (
     embedding_dedup,
     language_id,
     mixing,
+    phrases,
     secret_scan,
     sharding,
     simhash,
     suffix_dedup,
     token_counts,
+    toxicity,
 )
 from adpulse.llm.texts import in_written_order
 
@@ -89,6 +91,16 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return byte_bpe.encode_and_decode(documents(spark, data_dir), tokenizer_file(RANKS, tokenizer_dir))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learnt from the table ``labels``; a third of them are held out from training."""
+    return toxicity.document_toxicity(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(documents(spark, data_dir))
+
+
 def training_files(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` as packed token ids, with the number of tokens.
 

@@ -6,10 +6,11 @@ smaller leaves, and when the trie is full its largest subtrees are written out a
 sorted runs. The runs are stored and then merged by ranges of the sorted phrases,
 so a word that very many phrases start with is spread over several ranges.
 
-Only what can reach the least count is kept: all words and all neighbouring pairs
-of a frequent phrase are frequent themselves. They are counted first, and bitmaps
-of fixed size tell the tasks which words and pairs may be frequent. A bitmap may
-let a rare one through, which is then counted in vain, but none is lost.
+Only what can reach the least count is kept: all words of a frequent phrase, and all
+pairs and triples of neighbours in it, are frequent themselves. They are counted
+first, one after another, and bitmaps of fixed size tell the tasks which of them may
+be frequent. A bitmap may let a rare one through, which is then counted in vain, but
+none is lost.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ LEAST_COUNT = 100
 LISTED = 2000
 UNKNOWN = "und"
 
-#: Bits of the maps of words and pairs that may be frequent.
+#: Bits of each map of what may be frequent.
 MAP_BITS = 1 << 26
 #: Entries of a leaf that bursts, of a full trie, and words that a task remembers.
 BURST = 1 << 12
@@ -111,11 +113,18 @@ class WordNumbers(dict):
         self[word] = number
         return number
 
-    def pairs(self, numbered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where two neighbouring words may both be frequent, and a hash of each such pair."""
-        at = np.flatnonzero((numbered[:-1] > 0) & (numbered[1:] > 0))
-        hashes = np.frombuffer(self.hashes, np.uint64)
-        return at, _mixed(hashes[numbered[at]], hashes[numbered[at + 1]])
+    def sequences(self, numbered: np.ndarray, maps: list[BitMap]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For two words, for three and so on: where a sequence starts that may be frequent by all
+        ``maps`` of shorter ones and its own, and the hashes of the sequences at all places.
+
+        ``maps`` are those of two words, three, ...; the last sequences have no map yet."""
+        words = hashes = np.frombuffer(self.hashes, np.uint64)[numbered]
+        may = numbered > 0
+        for size in range(1, len(maps) + 2):
+            hashes, may = _mixed(hashes[:-1], words[size:]), may[:-1] & may[1:]
+            if size <= len(maps):
+                may[may] = maps[size - 1][hashes[may]]
+            yield may, hashes
 
 
 class PhraseTrie:
@@ -221,20 +230,21 @@ def _numbered(
         yield numbers, np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
 
 
-def _count_pairs(docs: DataFrame, frequent: BitMap) -> DataFrame:
-    """``(hash, n)`` for neighbouring words that may both be frequent."""
+def _count_sequences(docs: DataFrame, words: BitMap, maps: list[BitMap]) -> DataFrame:
+    """``(hash, n)`` for sequences of one more word than ``maps`` tell of, all parts of which may be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, WordNumbers] = {}
         held, size = [np.zeros(0, np.uint64)], 0
 
         def rows() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["hash", "n"])
+            hashes, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
         for lang, text in _texts(batches):
-            for numbers, found in _numbered(lang, text, known, frequent):
-                held.append(numbers.pairs(found)[1])
+            for numbers, found in _numbered(lang, text, known, words):
+                *_, (may, hashes) = numbers.sequences(found, maps)
+                held.append(hashes[may])
                 size += len(held[-1])
             if size > _SLICE:
                 yield rows()
@@ -245,7 +255,7 @@ def _count_pairs(docs: DataFrame, frequent: BitMap) -> DataFrame:
     return found.groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _phrase_runs(docs: DataFrame, words: BitMap, pairs: BitMap) -> DataFrame:
+def _phrase_runs(docs: DataFrame, words: BitMap, maps: list[BitMap]) -> DataFrame:
     """``(lang, phrase, n)`` of phrases of two words and more in sorted runs, to be summed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,13 +281,13 @@ def _phrase_runs(docs: DataFrame, words: BitMap, pairs: BitMap) -> DataFrame:
                     yield from runs(lang)
                     del tries[lang]
                 _, trie = tries.setdefault(lang, (numbers, PhraseTrie()))
-                at, hashes = numbers.pairs(found)
-                linked = np.zeros(len(found) + LONGEST, np.int64)
-                linked[at[pairs[hashes]]] = 1
-                # How many words follow each one without a rare pair, up to the longest phrase.
-                run = linked[: len(found)].copy()
+                pairs, triples = (may for may, _ in islice(numbers.sequences(found, maps), 2))
+                # How many words follow each one up to the longest phrase, by the triples that may be frequent.
+                goes_on = np.zeros(len(pairs) + LONGEST, np.int64)
+                goes_on[: len(triples)] = triples
+                run = pairs.astype(np.int64)
                 for i in range(1, LONGEST - 1):
-                    run += (run == i) * linked[i : len(found) + i]
+                    run += (run == i) * goes_on[i - 1 : len(pairs) + i - 1]
                 starts = np.flatnonzero(run)
                 data = found.tobytes()
                 for start, size in zip((4 * starts).tolist(), (4 * run[starts] + 4).tolist()):
@@ -300,9 +310,11 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, map_bits: int = MAP
     frequent = words.where(F.col("n") >= least)
     # The hash of the language is the seed for its words.
     may_be_word = BitMap.of(frequent.select(F.xxhash64("lang", "word").alias("hash")), map_bits)
-    pairs = _count_pairs(docs, may_be_word).where(F.col("n") >= least)
-    may_be_pair = BitMap.of(pairs.select("hash"), map_bits)
-    runs, path = stored_table(_phrase_runs(docs, may_be_word, may_be_pair), "phrases")
+    maps: list[BitMap] = []
+    for _ in range(2):
+        counted = _count_sequences(docs, may_be_word, maps).where(F.col("n") >= least)
+        maps.append(BitMap.of(counted.select("hash"), map_bits))
+    runs, path = stored_table(_phrase_runs(docs, may_be_word, maps), "phrases")
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     found = frequent.withColumnRenamed("word", "phrase").unionByName(merged.where(F.col("n") >= least))
     counts, _ = stored_table(found, "phrases")

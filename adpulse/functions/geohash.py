@@ -67,12 +67,16 @@ def in_service_area(lon: Column, lat: Column) -> Column:
     )
 
 
+def log_coordinates(long_col: str = "long", lat_col: str = "lat") -> tuple[Column, Column]:
+    """Longitude and latitude of an ad-log row from its text coordinates, parsed as in :func:`log_cell`."""
+    return lenient_double(F.col(long_col)), lenient_double(F.col(lat_col))
+
+
 def log_cell(long_col: str = "long", lat_col: str = "lat") -> Column:
     """Cell of an ad-log row from its text coordinates, NULL outside the service area.
 
     Coordinates parse leniently (spaces around a number allowed, anything else
     0), so blank or broken coordinates fall outside the area.
     """
-    lon = lenient_double(F.col(long_col))
-    lat = lenient_double(F.col(lat_col))
+    lon, lat = log_coordinates(long_col, lat_col)
     return F.when(in_service_area(lon, lat), geohash(lon, lat))

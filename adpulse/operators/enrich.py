@@ -12,12 +12,14 @@ from adpulse.session import bounded_broadcast
 
 def app_name_enrich(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``app_display``: the row's app name when not blank, else the dictionary
-    name of the exact app ID (kept even if blank), else ``其他``.
+    name of the exact app ID (kept even if blank), else ``其他``. A blank app ID
+    finds no name, even if the dictionary has a line for it.
 
     The dictionary has one row per app ID, so the left join keeps the row count;
     it is broadcast when its checked size allows, else shuffled.
     """
-    names = dictionary.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
+    named = dictionary.where(not_blank(F.col("appid")))
+    names = named.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
     joined = log.join(
         bounded_broadcast(names), log["appid"] == F.col("_dict_appid"), "left"
     )

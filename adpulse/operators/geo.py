@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import json as J
-from adpulse.functions.geohash import geohash, log_cell
+from adpulse.functions.geohash import geohash, in_service_area, log_cell, log_coordinates
 from adpulse.functions.text import split_dropping_trailing
 from adpulse.session import bounded_broadcast
 from adpulse.sources.geo_responses import area_names, parsed_responses, poi_objects
@@ -24,13 +24,23 @@ def cell_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def _located(log: DataFrame) -> DataFrame:
+    """The cells of rows inside the service area; the others are dropped before a cell is computed."""
+    lon, lat = log_coordinates()
+    return log.where(in_service_area(lon, lat)).select(geohash(lon, lat).alias("geohash"))
+
+
+def _located_counts(log: DataFrame) -> DataFrame:
+    return _located(log).groupBy("geohash").agg(F.count(F.lit(1)).alias("n_events"))
+
+
 def _split_areas(areas: F.Column) -> F.Column:
     return F.filter(F.split(areas, ",", -1), lambda n: n != F.lit(""))
 
 
 def business_area_lookup(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     """``(geohash, area, n_events)``: rows per cell attributed to each cached area."""
-    cells = cell_counts(log).where(F.col("geohash").isNotNull())
+    cells = _located_counts(log)
     cache = area_cache.select("geohash", "areas")
     joined = cells.join(bounded_broadcast(cache), "geohash")
     return joined.select("geohash", F.explode(_split_areas(F.col("areas"))).alias("area"), "n_events").groupBy(
@@ -40,7 +50,7 @@ def business_area_lookup(log: DataFrame, area_cache: DataFrame) -> DataFrame:
 
 def cache_misses(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     """Cells with rows whose cache entry is missing or empty, with their row counts."""
-    cells = cell_counts(log).where(F.col("geohash").isNotNull())
+    cells = _located_counts(log)
     filled = area_cache.where(F.coalesce(F.col("areas") != F.lit(""), F.lit(False))).select("geohash")
     return cells.join(bounded_broadcast(filled), "geohash", "left_anti")
 
@@ -60,7 +70,7 @@ def refreshed_entries(log: DataFrame, area_cache: DataFrame, responses: DataFram
     the one with the smallest ``(lon, lat)``, then ``resp_id``, gives the
     entry: its names in document order joined by commas.
     """
-    needed = log.select(log_cell().alias("geohash")).where(F.col("geohash").isNotNull()).distinct()
+    needed = _located(log).distinct()
     filled = area_cache.where(F.coalesce(F.col("areas") != F.lit(""), F.lit(False))).select("geohash")
     eligible = needed.join(bounded_broadcast(filled), "geohash", "left_anti")
     docs = parsed_responses(responses).select(

@@ -113,14 +113,23 @@ def device_reports_by_rules(log: DataFrame) -> DataFrame:
     return found.select("sums.rules", "block.*", *[F.col(f"sums.{m}") for m in MEASURES])
 
 
+_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
 def request_day() -> Column:
     """Day of a well-formed ``yyyy-MM-dd HH:mm:ss`` request time, else NULL."""
     rd = F.col("requestdate")
-    well_formed = rd.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    well_formed = rd.rlike(_TIME_PATTERN)
     valid = F.try_to_timestamp(rd, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     return F.when(F.coalesce(well_formed & valid, F.lit(False)), F.substring(rd, 1, 10))
 
 
+def request_time() -> Column:
+    """A well-formed request time as TIMESTAMP_NTZ, else NULL."""
+    rd = F.col("requestdate")
+    return F.when(rd.rlike(_TIME_PATTERN), rd.try_cast("timestamp_ntz"))
+
+
 def request_hour() -> Column:
     """Hour of a well-formed request time as TIMESTAMP_NTZ, else NULL."""
     day = request_day()

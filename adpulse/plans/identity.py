@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import all_ids, is_identified, user_key
-from adpulse.operators import identity
+from adpulse.operators import identity, persons
 from adpulse.sources.tables import read_ad_log
 
 
@@ -54,3 +54,8 @@ def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_id_detection(spark: SparkSession, data_dir: str, min_degree: int = 50) -> DataFrame:
     return identity.hub_ids(read_ad_log(spark, data_dir), min_degree)
+
+
+def person_split(spark: SparkSession, data_dir: str, max_ids: int = persons.MAX_IDS) -> DataFrame:
+    """The person of every device ID; placeholder IDs that many strangers share have none."""
+    return persons.split_persons(read_ad_log(spark, data_dir), max_ids)

@@ -8,6 +8,8 @@ Without ``root`` a fresh folder under the shared checkpoint folder is used.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from adpulse.schema import HOURLY_FUNNEL_SCHEMA, REGION_FUNNEL_SCHEMA, TAG_STORE
 from adpulse.session import new_work_folder
 from adpulse.sources.tables import read_table, table_path
 from adpulse.sources.versioned import VersionedTable
-from adpulse.streaming import jobs
+from adpulse.streaming import jobs, matches
 from adpulse.streaming.sources import ad_log_stream
 
 #: Log files taken into one micro-batch, so that a backlog is worked off in bounded steps.
@@ -70,3 +72,25 @@ def stream_tag_store_upsert(
     table = VersionedTable(spark, f"{root}/store", TAG_STORE_SCHEMA)
     initial = read_table(spark, data_dir, "tag_store").dropDuplicates(["user_key", "tag"])
     return jobs.run_into_store(cells, table, ["user_key", "tag"], f"{root}/checkpoint", initial=initial)
+
+
+def stream_click_match(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+    max_wait: timedelta = matches.MAX_WAIT,
+    max_late: timedelta = matches.MAX_LATE,
+) -> DataFrame:
+    """Impressions and the clicks that followed them, matched as they arrive.
+
+    Matches are appended to a table under ``root``, each once, however often the
+    job stops and resumes. The stream's state forgets what can no longer match.
+    """
+    root = _root(spark, root, "stream_click_match")
+    sides = [ad_log_stream(spark, table_path(data_dir, "ad_log"), max_files_per_trigger) for _ in range(2)]
+    found = matches.click_matches(*sides, max_wait, max_late)
+    writer = found.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
+    query = writer.trigger(availableNow=True).start(f"{root}/matches")
+    query.awaitTermination()
+    return spark.read.schema(found.schema).parquet(f"{root}/matches")

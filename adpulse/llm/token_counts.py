@@ -4,7 +4,8 @@ Merges never cross a pre-token, so a pre-token's number of tokens depends on
 its characters alone. For every string of the vocabulary it is proved once that
 the tokenizer leaves it a single token; pre-tokens among these count one
 without being merged. Only the rest is merged, each distinct one once while it
-stays in a bounded memory.
+stays in a bounded memory. The tokenizer's own library is slow on single words, so
+its merges are applied to them by a faster one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
@@ -24,6 +26,8 @@ from adpulse.llm.texts import map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 REMEMBERED = 300_000
+#: Characters of the longest words that are merged by the faster library, which suits short ones.
+_SHORT_WORD = 500
 WORDS_AT_ONCE = 200_000
 
 
@@ -56,6 +60,42 @@ def _groups(split: regex.Pattern, text: str) -> Iterator[list[str]]:
         yield group
 
 
+def merges(tokenizer_json: str) -> tiktoken.Encoding:
+    """The tokenizer's merges, applied to whatever it is given as to one pre-token."""
+    # Byte-level tokenizers write a byte as the character of that number if that can be seen, else as one from 256 on.
+    seen = {chr(b): b for b in range(33, 256) if chr(b).isprintable()}
+    hidden = [b for b in range(256) if b not in seen.values()]
+    bytes_of = seen | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes([b]): b for b in range(256)}
+    for merge in json.loads(tokenizer_json)["model"]["merges"]:
+        pair = "".join(merge if isinstance(merge, list) else merge.split(" "))
+        ranks.setdefault(bytes(map(bytes_of.__getitem__, pair)), len(ranks))
+    return tiktoken.Encoding("merges", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
+class UnknownLetterError(ValueError):
+    """A text has a letter that the tokenizer takes for another character, so its words may be cut otherwise."""
+
+
+class WordCounts(dict):
+    """Tokens of pre-tokens; those that are not known yet are merged and remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, merging: tiktoken.Encoding, whole: frozenset[str], unknown: str):
+        super().__init__(dict.fromkeys(whole, 1))
+        self.tokenizer, self.merging, self.whole, self.unknown = tokenizer, merging, whole, frozenset(unknown)
+
+    def __missing__(self, word: str) -> int:
+        if not word.isascii() and not self.unknown.isdisjoint(word):
+            raise UnknownLetterError(word)
+        if len(word) > _SHORT_WORD:
+            return len(self.tokenizer.encode(word, add_special_tokens=False))
+        if len(self) >= len(self.whole) + REMEMBERED:
+            self.clear()
+            self.update(dict.fromkeys(self.whole, 1))
+        self[word] = n = len(self.merging.encode_ordinary(word))
+        return n
+
+
 def token_counter(
     tokenizer_json: str, whole: frozenset[str], unknown: str = ""
 ) -> Callable[[str | None], int]:
@@ -63,34 +103,23 @@ def token_counter(
 
     Special strings inside a text are one token each, nothing is added around
     it, and NULL counts as an empty text. Texts with one of the ``unknown``
-    letters are split by the tokenizer itself.
+    letters are encoded by the tokenizer itself.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     split = regex.compile(SPLIT_PATTERN)
     special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
     at_special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-    not_letters = frozenset(unknown)
-    known = dict.fromkeys(whole, 1)
+    known = WordCounts(tokenizer, merges(tokenizer_json), whole, unknown)
 
-    def groups(part: str) -> Iterator[list[str]]:
-        if part.isascii() or not_letters.isdisjoint(part):
-            return _groups(split, part)
-        return iter([[part[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(part)]])
+    def count_plain(part: str) -> int:
+        try:
+            return sum(sum(map(known.__getitem__, words)) for words in _groups(split, part))
+        except UnknownLetterError:
+            return len(tokenizer.encode(part, add_special_tokens=False))
 
     def count(text: str | None) -> int:
-        total = 0
         plain = at_special.split(text or "")
-        for part in plain:
-            for words in groups(part):
-                rest = [w for w in set(words) if w not in known]
-                if len(known) + len(rest) > len(whole) + REMEMBERED:
-                    known.clear()
-                    known.update(dict.fromkeys(whole, 1))
-                    rest = [w for w in set(words) if w not in known]
-                for word, merged in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-                    known[word] = len(merged)
-                total += sum(map(known.__getitem__, words))
-        return total + len(plain) - 1
+        return sum(map(count_plain, plain)) + len(plain) - 1
 
     return count
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from adpulse.llm import byte_bpe, queries, token_counts
@@ -85,6 +87,27 @@ def test_letters_of_newer_unicode_versions():
         assert count(text) == len(library.encode(text, add_special_tokens=False))
 
 
+def test_words_merge_as_in_the_library():
+    """Words of random syllables, letters and bytes, made up for the test."""
+    tokenizer_json = queries.tokenizer_file(queries.TOKENIZER).decode()
+    draw = random.Random(9)
+    parts = ["th", "er", "ción", "ß", "qu", "zz", "漢", "é", "0", "19", "--", "\x85", "😀", "a", "E"]
+    words = ["".join(draw.choices(parts, k=draw.randrange(1, 12))) for _ in range(20_000)]
+    merging = token_counts.merges(tokenizer_json)
+    whole = [w for w in words if len(regex.findall(token_counts.SPLIT_PATTERN, w)) == 1]
+    library = Tokenizer.from_str(tokenizer_json).encode_batch(whole, add_special_tokens=False)
+    assert len(whole) > 1000
+    assert [len(merging.encode_ordinary(w)) for w in whole] == [len(e) for e in library]
+
+
+def test_repeated_rows_and_a_very_long_text(spark):
+    tokenizer_json = queries.tokenizer_file(queries.TOKENIZER).decode()
+    text = "a few words of thneaor, " * 100_000 + "x" * 2000 + " " * 100_000
+    docs = spark.createDataFrame([(1, text), (1, text), (1, "b")], "doc_id long, text string")
+    n = len(Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False))
+    assert sorted(r["n_tokens"] for r in token_counts.count_tokens(docs, tokenizer_json).collect()) == [1, n, n]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert token_counts.count_tokens(none, queries.tokenizer_file(queries.TOKENIZER).decode()).count() == 0

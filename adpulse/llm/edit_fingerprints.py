@@ -5,10 +5,15 @@ or moves on, by a coin that all texts share for this step and character. At some
 places, chosen by the characters there, it waits for the next multiple of a power
 of two, the larger the rarer. So the walks of two texts soon fall into step again
 after an insertion or deletion, and few edits change few of the steps, while
-passages that are repeated, missing or in another order count as such. A fingerprint samples 64 steps of several walks and
-notes the characters found there. The sampled steps depend only on the length
-of the walk, and walks of different lengths share as many as the shorter one
-can have; equal positions of two fingerprints estimate the share of equal steps.
+passages that are repeated, missing or in another order count as such. A fingerprint
+samples 64 steps of several walks and notes the characters found there. The sampled
+steps depend only on the length of the walk, and walks of different lengths share as
+many as the shorter one can have; equal positions of two fingerprints estimate the
+share of equal steps.
+
+Coins repeat with the largest power of two that a place may wait for. What follows such
+a place doesn't depend on what came before, so texts are cut there and the pieces are
+walked side by side: one long text costs no more than many short ones.
 
 Similar texts are searched by bands, each a sample of the positions: what agrees
 with a query in a whole band is verified over all positions.
@@ -17,7 +22,7 @@ with a query in a whole band is verified over all positions.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,34 +35,35 @@ from adpulse.session import stored_table
 #: Positions of a fingerprint, each one byte.
 POSITIONS = 64
 #: Walks over a text, so that one which stays out of step weighs less.
-WALKS = 16
+WALKS = 8
 #: Characters noted at a sampled step.
 NOTED = 3
 #: Bands of a search. It finds nearly all texts that are at least 80 % alike.
 BANDS = 16
-_CHARACTERS_AT_ONCE = 1 << 18
-#: Texts that are walked together, and characters of each after which the samples are taken.
-_TEXTS_AT_ONCE = 256
-_SLICE = 1 << 10
-
-#: Coins repeat after so many steps; characters share them in so many kinds.
-_COIN_STEPS = 1 << 14
-_KIND_BITS = 6
+#: Characters of texts that are walked together, and of a piece at most.
+_CHARACTERS_AT_ONCE = 1 << 21
+_LONGEST_PIECE = 1 << 12
+#: Characters of a piece after which the steps so far are kept.
+_MARK = 1 << 5
+
+#: Characters share their coins in so many kinds.
+_KINDS = 1 << 6
 #: Places wait for a multiple of 2, 4, ... steps; one in ``RARITY`` for 2 or more, half as many for each next one.
 _WAITS = 10
 RARITY = 4
+_PERIOD = 1 << _WAITS
 
 
 def _stays(random: np.random.Generator) -> np.ndarray:
-    """For each kind of place and step, how many steps a walk that arrives then stays there."""
-    moves = random.random((1 << _KIND_BITS, _COIN_STEPS)) < 0.5
-    stays = np.ones(moves.shape, np.uint8)
-    for step in range(2 * _COIN_STEPS - 1, -1, -1):
-        at, following = step % _COIN_STEPS, (step + 1) % _COIN_STEPS
-        stays[:, at] = np.where(moves[:, at], 1, np.minimum(stays[:, following], 254) + 1)
-    steps = np.arange(_COIN_STEPS)
-    waits = [(1 << k) - steps % (1 << k) for k in range(1, _WAITS + 1)]
-    return np.array([*stays, *waits], np.uint16).ravel()
+    """For each walk, kind of place and step, how many steps a walk that arrives then stays there."""
+    moves = random.random((WALKS, _KINDS, _PERIOD)) < 0.5
+    stays = np.ones(moves.shape, np.int32)
+    for step in range(2 * _PERIOD - 1, -1, -1):
+        at, following = step % _PERIOD, (step + 1) % _PERIOD
+        stays[:, :, at] = np.where(moves[:, :, at], 1, stays[:, :, following] + 1)
+    steps = np.arange(_PERIOD)
+    waits = np.array([(1 << k) - steps % (1 << k) for k in range(1, _WAITS + 1)], np.int32)
+    return np.concatenate([stays, np.tile(waits, (WALKS, 1, 1))], axis=1).astype(np.int64).ravel()
 
 
 def _sampled_steps(random: np.random.Generator) -> np.ndarray:
@@ -77,8 +83,9 @@ def _sampled_steps(random: np.random.Generator) -> np.ndarray:
 _random = np.random.default_rng(20)
 _STAYS = _stays(_random)
 _SAMPLED = _sampled_steps(_random)
-#: Where in the row of coins each walk starts.
-_STARTS = _random.integers(0, _COIN_STEPS, WALKS)
+#: Where the coins of each walk start, and the walk that each position samples.
+_COINS = np.arange(WALKS) * (_KINDS + _WAITS) * _PERIOD
+_WALK = np.arange(POSITIONS) % WALKS
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -93,56 +100,112 @@ def _kinds(characters: np.ndarray) -> np.ndarray:
     context = np.zeros(size, np.uint32)
     for i in range(NOTED):
         context = _mix(context ^ characters[i : i + size]) + np.uint32(i + 1)
-    kinds = _mix(characters[:size]) >> np.uint32(32 - _KIND_BITS)
+    kinds = _mix(characters[:size]) % np.uint32(_KINDS)
     for k in range(_WAITS):
-        kinds[context < np.uint32((1 << 32) // RARITY >> k)] = (1 << _KIND_BITS) + k
+        kinds[context < np.uint32((1 << 32) // RARITY >> k)] = _KINDS + k
     return kinds.astype(np.uint8)
 
 
+def _cut(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where pieces start, and the first piece of each text. A piece ends with a place that waits longest; those of
+    a text without such places wait there all the same."""
+    longest = _KINDS + _WAITS - 1
+    ends = np.flatnonzero(kinds == longest)
+    text = np.searchsorted(starts, ends, side="right") - 1
+    within = ends + 1 < starts[text] + lengths[text]
+    cuts = np.union1d(starts, ends[within] + 1)
+    # Over-long pieces are cut at equal distances.
+    sizes = np.append(cuts[1:], starts[-1] + lengths[-1]) - cuts
+    more = (sizes - 1) // _LONGEST_PIECE
+    if more.any():
+        of = np.repeat(np.arange(len(cuts)), more)
+        number = np.arange(len(of)) - np.repeat(np.cumsum(more) - more, more) + 1
+        added = cuts[of] + number * _LONGEST_PIECE
+        text = np.searchsorted(starts, added, side="right") - 1
+        added = added[added < starts[text] + lengths[text]]
+        kinds[added - 1] = longest
+        cuts = np.union1d(cuts, added)
+    return cuts, np.searchsorted(cuts, starts)
+
+
+def _last(at_most: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each query the last number from ``low`` to ``high`` that ``at_most`` holds for; it holds for ``low``."""
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        holds = at_most(middle)
+        low, high = np.where(holds, middle, low), np.where(holds, high, middle - 1)
+    return low
+
+
 def _walked(texts: list[str]) -> np.ndarray:
-    """Fingerprints of texts that are sorted by falling length."""
+    """Fingerprints of texts that are not empty."""
     gap = "\0" * (NOTED - 1)
     characters = np.frombuffer("".join(t + gap for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     parts = range(0, len(characters) - NOTED + 1, _CHARACTERS_AT_ONCE)
-    kinds = np.concatenate([_kinds(characters[a : a + _CHARACTERS_AT_ONCE + NOTED - 1]) for a in parts] or [[]])
+    kinds = np.concatenate([_kinds(characters[a : a + _CHARACTERS_AT_ONCE + NOTED - 1]) for a in parts])
     lengths = np.array([len(t) for t in texts])
-    offsets = np.concatenate([[0], np.cumsum(lengths + NOTED - 1)[:-1]])
-    found = np.full((len(texts), POSITIONS), 255, np.uint8)
-    walk = np.arange(POSITIONS) % WALKS
-    step = np.tile(_STARTS, (len(texts), 1))
-    for start in range(0, lengths[0], _SLICE):
-        n = int((lengths > start).sum())
-        size = min(_SLICE, int(lengths[0]) - start)
-        active = np.searchsorted(-lengths, -np.arange(start, start + size))
-        arrivals = np.empty((size, n, WALKS), np.int64)
-        for i, k in enumerate(active.tolist()):
-            arrivals[i] = step[:n]
-            row = kinds[offsets[:k] + (start + i)].astype(np.int64) * _COIN_STEPS
-            step[:k] += _STAYS[row[:, None] + (step[:k] & (_COIN_STEPS - 1))]
-        ends = (step[:n] - _STARTS)[:, walk]
-        last = (_SAMPLED < ends[:, :, None]).sum(axis=2) - 1
-        sampled = _SAMPLED[np.arange(POSITIONS), last]
-        text, position = np.nonzero(sampled >= (arrivals[0] - _STARTS)[:, walk])
-        sampled, of_walk = sampled[text, position], walk[position]
-        at, half = np.zeros(len(text), np.int64), _SLICE // 2
-        while half:
-            later = np.minimum(at + half, size - 1)
-            at = np.where(arrivals[later, text, of_walk] - _STARTS[of_walk] <= sampled, later, at)
-            half //= 2
-        code = sampled.astype(np.uint32)
-        for i in range(NOTED):
-            code = _mix(code ^ characters[offsets[text] + start + at + i]) + np.uint32(i + 1)
-        found[text, position] = code % np.uint32(255)
-    return found
+    starts = np.concatenate([[0], np.cumsum(lengths + NOTED - 1)[:-1]])
+    cuts, first = _cut(kinds, starts, lengths)
+    text_of = np.searchsorted(starts, cuts, side="right") - 1
+    sizes = np.minimum(np.append(cuts[1:], len(characters)), (starts + lengths)[text_of]) - cuts
+
+    # Walk all pieces from the longest to the shortest.
+    order = np.argsort(-sizes, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    from_start = cuts[order]
+    active = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left").tolist()
+    step, coin, stay = (np.zeros((len(cuts), WALKS), np.int64) for _ in range(3))
+    marks, offsets = [], [0]
+    for i, k in enumerate(active):
+        if i % _MARK == 0:
+            marks.append(step[:k].astype(np.int32))
+            offsets.append(offsets[-1] + k)
+        now = np.bitwise_and(step[:k], _PERIOD - 1, out=coin[:k])
+        now += kinds[from_start[:k] + i].astype(np.int64)[:, None] * _PERIOD + _COINS
+        step[:k] += np.take(_STAYS, now, out=stay[:k], mode="clip")
+    marked, offsets = np.concatenate(marks), np.array(offsets)
+
+    # The steps at which pieces start in their texts, and at which texts end.
+    totals = np.concatenate([np.zeros((1, WALKS), np.int64), np.cumsum(step[rank], axis=0, dtype=np.int64)])
+    begins = totals[:-1] - totals[first][text_of]
+    ends = (totals[np.append(first[1:], len(cuts))] - totals[first])[:, _WALK]
+    sampled = _SAMPLED[np.arange(POSITIONS), (_SAMPLED < ends[:, :, None]).sum(axis=2) - 1].ravel()
+    walk = np.tile(_WALK, len(texts))
+    last_piece = np.append(first[1:], len(cuts)) - 1
+    piece = _last(
+        lambda p: begins[p, walk] <= sampled, np.repeat(first, POSITIONS), np.repeat(last_piece, POSITIONS)
+    )
+    target = sampled - begins[piece, walk]
+    mark = _last(
+        lambda m: marked[offsets[m] + rank[piece], walk] <= target, np.zeros(len(piece), np.int64), (sizes[piece] - 1) // _MARK
+    )
+    place, step_at = cuts[piece] + mark * _MARK, marked[offsets[mark] + rank[piece], walk].astype(np.int64)
+    moving = np.arange(len(place))
+    while len(moving):
+        row = kinds[place[moving]].astype(np.int64) * _PERIOD + _COINS[walk[moving]]
+        leaves = step_at[moving] + _STAYS[row + (step_at[moving] & (_PERIOD - 1))]
+        goes_on = leaves <= target[moving]
+        moving = moving[goes_on]
+        place[moving] += 1
+        step_at[moving] = leaves[goes_on]
+    code = sampled.astype(np.uint32)
+    for i in range(NOTED):
+        code = _mix(code ^ characters[place + i]) + np.uint32(i + 1)
+    return (code % np.uint32(255)).astype(np.uint8).reshape(len(texts), POSITIONS)
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
     """A row of ``POSITIONS`` bytes for each text; all 255 for an empty one and only for that."""
     found = np.full((len(texts), POSITIONS), 255, np.uint8)
-    by_length = sorted((i for i, text in enumerate(texts) if text), key=lambda i: -len(texts[i]))
-    for start in range(0, len(by_length), _TEXTS_AT_ONCE):
-        together = by_length[start : start + _TEXTS_AT_ONCE]
-        found[together] = _walked([texts[i] for i in together])
+    together, size = [], 0
+    for i, text in enumerate(texts):
+        if text:
+            together.append(i)
+            size += len(text)
+        if together and (size > _CHARACTERS_AT_ONCE or i == len(texts) - 1):
+            found[together] = _walked([texts[j] for j in together])
+            together, size = [], 0
     return found
 
 

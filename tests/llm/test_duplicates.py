@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -155,6 +156,10 @@ def test_edited_texts_stay_half_alike(docs):
         edited = edit_fingerprints.edited(texts[i], texts[following])
         assert found[i]["n_chars"] == len(texts[i])
         assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        own, changed, after = edit_fingerprints.fingerprints([texts[i], edited, texts[following]])
+        assert found[i]["fingerprint"] == own.tobytes().hex()
+        assert found[i]["near_edited"] == edit_fingerprints.likeness(own, changed)
+        assert found[i]["near_next"] == edit_fingerprints.likeness(own, after)
     by_text: dict[str, set] = {}
     for i, row in found.items():
         by_text.setdefault(texts[i], set()).add(row["fingerprint"])
@@ -162,21 +167,69 @@ def test_edited_texts_stay_half_alike(docs):
     assert edit_fingerprints.compare_with_edits(docs.where("false")).count() == 0
 
 
+def _random_text(rng: random.Random, size: int) -> str:
+    return "".join(rng.choice("abcdefghij klmno") for _ in range(size))
+
+
 def test_likeness_falls_with_edits():
+    """On average over texts: that of a single pair can err widely."""
     rng = random.Random(4)
-    text = "".join(rng.choice("abcdefghij klmno") for _ in range(20_000))
-    texts = [text]
-    for edits in (20, 200, 2000):
-        changed = list(text)
-        for at in rng.sample(range(len(changed)), edits):
-            changed[at] = rng.choice(["", "x", changed[at] + "y"])
-        texts.append("".join(changed))
-    texts += ["".join(rng.choice("abcdefghij klmno") for _ in range(20_000)), ""]
-    prints = edit_fingerprints.fingerprints(texts)
-    near = edit_fingerprints.likeness(prints[0], prints)
+    found = []
+    for _ in range(32):
+        text = _random_text(rng, 20_000)
+        texts = [text]
+        for edits in (20, 200, 2000):
+            changed = list(text)
+            for at in rng.sample(range(len(changed)), edits):
+                changed[at] = rng.choice(["", "x", changed[at] + "y"])
+            texts.append("".join(changed))
+        prints = edit_fingerprints.fingerprints([*texts, _random_text(rng, 20_000), ""])
+        found.append(edit_fingerprints.likeness(prints[0], prints))
+    near = np.mean(found, axis=0)
     assert near[0] == 1 and near[1] > 0.85 and near[1] > near[2] > near[3] > near[4] and near[4] < 0.1 and near[5] == 0
 
 
+def test_pieces_walk_like_the_whole_text():
+    """Against one walk after another, one character at a time."""
+    own = edit_fingerprints
+    rng = random.Random(12)
+    texts = ["a", "no", "x" * 9000, "the same line\n" * 700, _random_text(rng, 12_000), "😀é" * 40]
+    stays = own._STAYS.reshape(own.WALKS, -1, own._PERIOD)
+    together = own.fingerprints(texts)
+    for text, found in zip(texts, together, strict=True):
+        characters = np.frombuffer((text + "\0" * (own.NOTED - 1)).encode("utf-32-le"), np.uint32)
+        kinds = own._kinds(characters).tolist()
+        longest, since = max(range(own._KINDS, own._KINDS + own._WAITS)), 0
+        for i, kind in enumerate(kinds):
+            since = 0 if kind == longest else since + 1
+            if since == own._LONGEST_PIECE and i + 1 < len(kinds):
+                kinds[i], since = longest, 0
+        for position in range(own.POSITIONS):
+            arrivals, step = [], 0
+            for kind in kinds:
+                arrivals.append(step)
+                step += int(stays[position % own.WALKS, kind, step % own._PERIOD])
+            sampled = max(s for s in own._SAMPLED[position].tolist() if s < step)
+            at = max(i for i, arrival in enumerate(arrivals) if arrival <= sampled)
+            code = np.array([sampled]).astype(np.uint32)
+            for i in range(own.NOTED):
+                code = own._mix(code ^ characters[at + i]) + np.uint32(i + 1)
+            assert code[0] % 255 == found[position]
+
+
+def test_a_long_text_costs_no_more_than_short_ones():
+    rng = random.Random(2)
+    short = [_random_text(rng, 3000) for _ in range(200)]
+
+    def seconds(texts: list[str]) -> float:
+        start = time.process_time()
+        edit_fingerprints.fingerprints(texts)
+        return time.process_time() - start
+
+    usual = seconds(short)
+    assert max(seconds(["".join(short)]), seconds(["z" * 600_000])) < 3 * usual
+
+
 def test_repeated_passages_and_their_order_count():
     rng = random.Random(6)
     words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(800)]

@@ -187,34 +187,13 @@ def _slices(a: np.ndarray, b: np.ndarray, rows: int = 1 << 16) -> Iterator[tuple
         yield a[start : start + rows], b[start : start + rows]
 
 
-def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, block: int = BLOCK
-) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for every row of ``embeddings`` (``vec_id``, ``embedding``).
-
-    Vectors with a cosine of at least ``threshold`` are linked; ``recall`` is
-    the share of links found for the least similar ones, and no other pair is
-    linked. Equal vectors are compared once. Vectors that are NULL, zero, not
-    finite, of another length than most or without an id link with nothing;
-    without an id there is no component either.
-    """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
-    sound = (
-        F.col("vec_id").isNotNull()
-        & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-        & F.exists("vector", lambda v: v != 0)
-    )
-    alone = rows.select("vec_id").withColumn("n_links", F.lit(0).cast("long")).withColumn("component_id", F.col("vec_id"))
-    lengths = rows.where(sound).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-    usual = lengths.first()
-    if usual is None:
-        return alone.withColumn("kept", F.col("vec_id").isNotNull())
-    dimension = usual["length"]
-    sound = F.coalesce(sound & (F.size("vector") == dimension), F.lit(False))
+def _linked(vectors: DataFrame, dimension: int, n: int, threshold: float, recall: float, block: int) -> DataFrame:
+    """``(vector, n_links, component_id)`` for each distinct one of the ``n`` ``vectors`` (``vec_id``, ``vector``)
+    of one length."""
     distinct, _ = stored_table(
-        rows.where(sound).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors"
+        vectors.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors"
     )
-    coded, _ = stored_table(_coded(distinct, dimension, *_table_shape(usual["count"], threshold, recall)), "vectors")
+    coded, _ = stored_table(_coded(distinct, dimension, *_table_shape(n, threshold, recall)), "vectors")
     hopeful, _ = stored_table(_hopeful(coded, dimension, threshold, block), "vectors")
     chosen = hopeful.join(coded.select("id", "keys"), "id").join(distinct, "id")
     compared, _ = stored_table(_compared(_in_blocks(chosen, block), threshold), "vectors")
@@ -222,16 +201,40 @@ def near_duplicate_vectors(
         "id", "component"
     )
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    found, _ = stored_table(
+    return stored_table(
         distinct.join(links, "id", "left").join(groups, "id", "left").select(
             F.col("vector"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "id").alias("component_id"),
         ),
         "vectors",
+    )[0]
+
+
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, block: int = BLOCK
+) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)`` for every row of ``embeddings`` (``vec_id``, ``embedding``).
+
+    Vectors of one length with a cosine of at least ``threshold`` are linked;
+    ``recall`` is the share of links found for the least similar ones, and no
+    other pair is linked. Equal vectors are compared once. Every length is
+    searched on its own, so there should be few. Vectors that are NULL, zero, not
+    finite or without an id link with nothing; without an id there is no
+    component either.
+    """
+    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    sound = (
+        F.col("vec_id").isNotNull()
+        & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+        & F.exists("vector", lambda v: v != 0)
     )
-    known = rows.where(sound).join(found, "vector").select("vec_id", "n_links", "component_id")
-    every = known.unionByName(
-        rows.where(~sound).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    )
+    lengths = rows.where(sound).groupBy(F.size("vector").alias("length")).count().where(F.col("count") > 1).collect()
+    has_others = F.coalesce(sound & F.size("vector").isin([row["length"] for row in lengths]), F.lit(False))
+    no_links = F.lit(0).cast("long").alias("n_links")
+    every = rows.where(~has_others).select("vec_id", no_links, F.col("vec_id").alias("component_id"))
+    for row in lengths:
+        of_length = rows.where(sound & (F.size("vector") == row["length"]))
+        found = _linked(of_length, row["length"], row["count"], threshold, recall, block)
+        every = every.unionByName(of_length.join(found, "vector").select("vec_id", "n_links", "component_id"))
     return every.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

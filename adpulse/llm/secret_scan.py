@@ -36,7 +36,6 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
-_SHORTEST = 20
 
 _CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=.-"
 _CLASS = np.full(256, len(_CHARACTERS), np.int64)
@@ -77,9 +76,16 @@ class RandomStrings:
             logs.append(np.log(after / after.sum(axis=1, keepdims=True)))
         return cls(logs[0] - logs[1])
 
-    def score(self, string: str) -> float:
-        codes = _CLASS[np.frombuffer(("\n" + string).encode(), np.uint8)]
-        return float(self.ratio[codes[:-1], codes[1:]].sum())
+    def scores(self, strings: list[str]) -> np.ndarray:
+        """The logarithm of how much likelier each string is as a random one."""
+        if not strings:
+            return np.zeros(0)
+        codes = _CLASS[np.frombuffer("\n".join(["", *strings]).encode(), np.uint8)]
+        # The step from one string to the break before the next belongs to neither.
+        ratio = np.append(self.ratio, np.zeros((_CLASSES, 1)), axis=1)
+        steps = ratio[codes[:-1], codes[1:]]
+        starts = np.cumsum([0, *(len(s) + 1 for s in strings[:-1])])
+        return np.add.reduceat(steps, starts)
 
 
 def train_random_strings(samples: DataFrame) -> RandomStrings:
@@ -129,17 +135,28 @@ def labelled_strings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Da
     return chosen.select("text").mapInArrow(label, "string string, is_secret boolean")
 
 
+def _outside(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of a range that no span covers; ``spans`` are in order."""
+    for a, _, b in spans:
+        if b > start and a < end:
+            if a > start:
+                yield start, a
+            start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def secret_spans(text: str, model: RandomStrings, odds: float = ODDS) -> list[Span]:
-    """The spans in a usual form and those of other long strings that look random."""
+    """The spans in a usual form, and strings outside them that are ``odds`` times likelier as random ones.
+
+    The likelihoods alone decide, so a short string must be all the more unusual."""
     spans = usual_spans(text)
-    least = math.log(odds)
-    for m in _STRING.finditer(text):
-        start, end = m.span()
-        if end - start < _SHORTEST or not any(c.isalpha() for c in m[0]):
-            continue
-        if model.score(m[0]) > least and not any(a < end and start < b for a, _, b in spans):
-            spans.append((start, len(KINDS) - 1, end))
-    return sorted(spans)
+    parts = [m.span() for m in _STRING.finditer(text)]
+    if spans:
+        parts = [part for start, end in parts for part in _outside(start, end, spans)]
+    scores = model.scores([text[a:b] for a, b in parts])
+    found = [parts[i] for i in np.flatnonzero(scores > math.log(odds)).tolist()]
+    return sorted(spans + [(a, len(KINDS) - 1, b) for a, b in found if any(map(str.isalpha, text[a:b]))])
 
 
 def _joined(spans: list[Span]) -> str:

@@ -297,6 +297,23 @@ def test_vector_links_against_brute_force(spark):
     assert embedding_dedup.near_duplicate_vectors(table.where("false")).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [float(i % 3), 1.0, 5.0 * (i % 2)]) for i in range(30)] + [(100 + i, [1.0, -1.0 - i % 2 / 10]) for i in range(4)]
+    rows += [(200, [3.0]), (300, [1.0] * 5), (301, [2.0] * 5), *[(301, [2.0] * 5)] * 2]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, embedding_dedup.near_duplicate_vectors(table).collect()))
+    expected = []
+    for i, (vec_id, x) in enumerate(rows):
+        near = [
+            j
+            for j, (_, y) in enumerate(rows)
+            if i != j and len(x) == len(y) and np.dot(x, y) >= 0.9 * np.linalg.norm(x) * np.linalg.norm(y)
+        ]
+        expected.append((vec_id, len(near)))
+    assert [row[:2] for row in found] == sorted(expected)
+    assert {row[2] for row in found if row[0] >= 300} == {300}
+
+
 @pytest.mark.parametrize("vectors", [2_000, 500_000, 4_000_000])
 def test_pairs_at_the_threshold_share_a_key(spark, vectors):
     """Pairs with a cosine of 0.9 in the tables for so many vectors; keys have 8, 16 and 19 bits."""

@@ -116,3 +116,44 @@ def test_texts_without_any_label_stay(spark):
     kept = language_id.drop_unidentified(docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
+@pytest.fixture(scope="module")
+def strings():
+    """Made up for the test: random keys against words of made-up languages."""
+    rng = random.Random(14)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choice(letters) for _ in range(30)) for _ in range(400)]
+    words = [a + b for lang in _WORDS.values() for a in lang for b in lang]
+    return keys, words, secret_scan.RandomStrings.from_counts(secret_scan._pairs(keys), secret_scan._pairs(words * 5))
+
+
+def test_short_secrets_and_those_beside_usual_spans(strings):
+    keys, words, model = strings
+    short = beside = 0
+    for key in keys:
+        start = len(words[3]) + 1
+        short += secret_scan.secret_spans(f"{words[3]} {key[:12]} {words[5]}", model) == [(start, 3, start + 12)]
+        # The usual form ends before the slash, the random string goes on after it.
+        beside += secret_scan.secret_spans("deadbeef" * 3 + "/" + key[:16], model) == [(0, 2, 24), (24, 3, 41)]
+    # A few random strings look like words by chance.
+    assert min(short, beside) > 0.9 * len(keys)
+    assert secret_scan.secret_spans(" ".join(words), model) == []
+
+
+def test_scores_are_those_of_single_steps(strings):
+    keys, words, model = strings
+    chosen = [*keys[:20], *words[:20], "a", "漢"]
+    expected = []
+    for string in chosen:
+        codes = [int(secret_scan._CLASS[b]) for b in b"\n" + string.encode()]
+        last = model.ratio.shape[1]
+        expected.append(sum(model.ratio[a, b] for a, b in zip(codes, codes[1:]) if b < last))
+    assert model.scores(chosen).tolist() == pytest.approx(expected)
+    assert model.scores([]).tolist() == []
+
+
+def test_a_very_long_text(strings):
+    keys, words, model = strings
+    text = f"{words[0]} {words[1]}\n" * 100_000 + keys[0]
+    assert secret_scan.secret_spans(text, model) == [(len(text) - 30, 3, len(text))]

@@ -125,7 +125,9 @@ def strings():
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     keys = ["".join(rng.choice(letters) for _ in range(30)) for _ in range(400)]
     words = [a + b for lang in _WORDS.values() for a in lang for b in lang]
-    return keys, words, secret_scan.RandomStrings.from_counts(secret_scan._pairs(keys), secret_scan._pairs(words * 5))
+    # Identifiers have capitals, digits and signs as well, in their usual places.
+    named = [f(w) for w in words for f in (str, str.upper, str.title, lambda w: f"{w}_{rng.randrange(3000)}", "/var/{}=".format)]
+    return keys, words, secret_scan.RandomStrings.from_counts(secret_scan._pairs(keys), secret_scan._pairs(named * 20))
 
 
 def test_short_secrets_and_those_beside_usual_spans(strings):

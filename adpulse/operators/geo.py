@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from adpulse.functions import json as J
 from adpulse.functions.geohash import geohash, in_service_area, log_cell, log_coordinates
 from adpulse.functions.text import split_dropping_trailing
+from adpulse.operators.nearest import nearest_points
 from adpulse.session import bounded_broadcast
-from adpulse.sources.geo_responses import area_names, parsed_responses, poi_objects
+from adpulse.sources.geo_responses import area_names, area_points, parsed_responses, poi_objects
 
 
 def cell_counts(log: DataFrame) -> DataFrame:
@@ -63,6 +64,20 @@ def response_areas(responses: DataFrame) -> DataFrame:
     return pieces.groupBy("resp_id", "area").agg(F.count(F.lit(1)).alias("n"))
 
 
+def nearest_areas(log: DataFrame, responses: DataFrame) -> DataFrame:
+    """``(lon, lat, n_events, area, distance_m)``: the nearest business area of every place in the service area.
+
+    Areas and their locations are those that usable responses name. Without any,
+    ``area`` and ``distance_m`` are NULL.
+    """
+    lon, lat = log_coordinates()
+    places = log.where(in_service_area(lon, lat)).groupBy(lon.alias("lon"), lat.alias("lat")).agg(
+        F.count(F.lit(1)).alias("n_events")
+    )
+    areas = parsed_responses(responses).select(F.inline(area_points(F.col("doc"))))
+    return nearest_points(places, areas).withColumnRenamed("name", "area")
+
+
 def refreshed_entries(log: DataFrame, area_cache: DataFrame, responses: DataFrame) -> DataFrame:
     """New cache entries ``(geohash, areas)`` for needed cells lacking a non-empty one.
 

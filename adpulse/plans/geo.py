@@ -33,6 +33,11 @@ def business_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.business_area_lookup(read_ad_log(spark, data_dir), read_table(spark, data_dir, "area_cache"))
 
 
+def nearest_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known business area of every place in the log, without asking the geocoder again."""
+    return geo.nearest_areas(read_ad_log(spark, data_dir), read_table(spark, data_dir, "geo_responses"))
+
+
 def geo_cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.cache_misses(read_ad_log(spark, data_dir), read_table(spark, data_dir, "area_cache"))
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import json as J
 
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+_LOCATION = rf"\A{_NUMBER},{_NUMBER}\z"
+
 
 def parsed_responses(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed document) and keep only usable responses."""
@@ -35,6 +38,25 @@ def area_names(doc: F.Column) -> F.Column:
     return F.filter(names, lambda n: n.isNotNull())
 
 
+def area_points(doc: F.Column) -> F.Column:
+    """``(name, lon, lat)`` of the business areas that state a name and a location.
+
+    A location is a string ``'longitude,latitude'`` of two decimal numbers.
+    """
+    elements = J.array_field(doc, "$.regeocode.addressComponent.businessAreas")
+    stated = F.transform(
+        elements, lambda e: F.struct(J.string_field(e, "$.name").alias("name"), J.string_field(e, "$.location").alias("at"))
+    )
+    placed = F.filter(stated, lambda a: (a["name"] != F.lit("")) & a["at"].rlike(_LOCATION))
+
+    def coordinate(area: F.Column, place: int) -> F.Column:
+        return F.get(F.split(area["at"], ","), place).cast("double")
+
+    return F.transform(
+        placed, lambda a: F.struct(a["name"].alias("name"), coordinate(a, 0).alias("lon"), coordinate(a, 1).alias("lat"))
+    )
+
+
 def poi_objects(doc: F.Column) -> F.Column:
     """``regeocode.pois`` elements that are JSON objects (others are skipped)."""
     pois = J.array_field(doc, "$.regeocode.pois")

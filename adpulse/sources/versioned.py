@@ -62,15 +62,23 @@ class VersionedTable:
             return None
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
-    def publish(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version, publish it, and return its read-back."""
+    def write(self, df: DataFrame) -> str:
+        """Write ``df`` as a new version that readers don't see yet, and return its name."""
         version = _new_version()
         rows = df.select(*[f.name for f in self.schema.fields])
         rows.write.mode("errorifexists").parquet(self.version_path(version))
+        return version
+
+    def release(self, version: str) -> DataFrame:
+        """Publish a written version and return its read-back."""
         marker = self.spark.createDataFrame([(version,)], "value string")
         marker.coalesce(1).write.mode("errorifexists").text(f"{self.root}/published/version={version}")
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
+    def publish(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new version, publish it, and return its read-back."""
+        return self.release(self.write(df))
+
 
 class VersionedParts:
     """A Parquet table in parts, one for each value of the text column ``column``.

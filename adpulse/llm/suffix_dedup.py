@@ -41,6 +41,9 @@ BEFORE = PASSAGE - ANCHOR
 GROUP_BYTES = 2 << 20
 MERGE_BYTES = 4 << 20
 
+#: Anchors whose surroundings are compared at a time.
+_COMPARED = 1 << 15
+
 _NO_ID = (1 << 63) - 1
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -172,6 +175,22 @@ def _reach(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.maximum(PASSAGE - right, 0), np.minimum(left, BEFORE)
 
 
+def _stretches(around: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last anchor of every stretch of anchors with equal surroundings, as places in ``at``.
+
+    In a run of one character, or of a few that alternate, every anchor looks like
+    the one before it. They are less than a passage apart, so the passages around
+    them cover the whole stretch, and one suffix can stand for all.
+    """
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) >= PASSAGE) | (size[1:] != size[:-1]).any(axis=1)
+    for start in range(0, len(at) - 1, _COMPARED):
+        near = around[at[start : start + _COMPARED + 1]]
+        new[start + 1 : start + len(near)] |= (near[1:] != near[:-1]).any(axis=1)
+    first = np.flatnonzero(new)
+    return first, np.append(first[1:], len(at)) - 1
+
+
 def _packed_spans(key: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
     return np.stack([key, start, end], axis=1).astype("<i8").tobytes()
 
@@ -191,15 +210,17 @@ def _runs_of_group(merges: int):
             at, tag = at[hit], tag[hit]
             if len(at):
                 padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(PASSAGE, np.uint8)])
-                around.append(np.lib.stride_tricks.sliding_window_view(padded, BEFORE + PASSAGE)[at])
-                sizes.append(np.stack([np.minimum(at, BEFORE), np.minimum(len(data) - at, PASSAGE)], axis=1))
-                owners.append(np.stack([np.full(len(at), rank), np.full(len(at), key), at], axis=1))
-                shares.append(_shares(tag, merges))
+                windows = np.lib.stride_tricks.sliding_window_view(padded, BEFORE + PASSAGE)
+                size = np.stack([np.minimum(at, BEFORE), np.minimum(len(data) - at, PASSAGE)], axis=1).astype(np.uint8)
+                first, last = _stretches(windows, at, size)
+                around.append(windows[at[first]])
+                sizes.append(size[first])
+                owners.append(np.stack([np.full(len(first), rank), np.full(len(first), key), at[first], at[last]], axis=1))
+                shares.append(_shares(tag[first], merges))
         empty = {"merge": [], "common": [], "tails": [], "befores": [], "sizes": [], "owners": [], "spans": []}
         grp = texts["grp"][0].as_py() if len(texts) else -1
         if around:
             near, size, owner, share = map(np.concatenate, (around, sizes, owners, shares))
-            size = size.astype(np.uint8)
             # Sorted by merge, suffix, bytes before and rank: equal surroundings stand together.
             order = np.hstack([share[:, None].astype(">u8").view(np.uint8), near[:, BEFORE:], near[:, :BEFORE], size])
             place = np.lexsort((owner[:, 0], np.ascontiguousarray(order).view(f"S{order.shape[1]}").ravel()))
@@ -209,9 +230,9 @@ def _runs_of_group(merges: int):
             later = owner[:, 0] > first_rank
             least, most = _reach(size[:, 0].astype(np.int64), size[:, 1].astype(np.int64))
             done = later & (least <= most)
-            at = owner[:, 2]
             if done.any():
-                spans = _packed_spans(owner[done, 1], (at - most)[done], (at - least + PASSAGE)[done])
+                starts, ends = owner[:, 2] - most, owner[:, 3] - least + PASSAGE
+                spans = _packed_spans(owner[done, 1], starts[done], ends[done])
                 empty["spans"].append(spans)
                 empty["merge"].append(grp % merges)
                 for name in ("common", "tails", "befores", "sizes", "owners"):
@@ -350,7 +371,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs.append((numbers, common.tolist()))
             befores.append(np.frombuffer(row["befores"], np.uint8).reshape(-1, BEFORE))
             sizes.append(np.frombuffer(row["sizes"], np.uint8).reshape(-1, 2))
-            owners.append(np.frombuffer(row["owners"], "<i8").reshape(-1, 3))
+            owners.append(np.frombuffer(row["owners"], "<i8").reshape(-1, 4))
             groups.append(np.full(len(common), row["grp"]))
         of_run, in_run, commons = map(np.array, merge_runs(runs))
         starts = np.concatenate([[0], np.cumsum([len(g) for g in groups])[:-1]])
@@ -359,9 +380,9 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least, most = repeated(commons, before, size, owner[:, 0])
         found = np.flatnonzero(least <= most)
         found = found[np.argsort(group[found], kind="stable")]
-        at, group = owner[found, 2], group[found]
+        group = group[found]
         cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(group)] if len(group) else [0]
-        start, end = at - most[found], at - least[found] + PASSAGE
+        start, end = owner[found, 2] - most[found], owner[found, 3] - least[found] + PASSAGE
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([int(group[a]) for a in cuts[:-1]], pa.int64()),

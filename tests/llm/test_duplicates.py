@@ -6,8 +6,10 @@ import hashlib
 import math
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +129,43 @@ def test_repeated_passages(docs, monkeypatch, group_bytes):
     assert suffix_dedup.remove_repeated_passages(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("group_bytes", [2 << 20, 3000])
+def test_long_runs_and_a_passage_of_very_many(spark, monkeypatch, group_bytes):
+    """Runs of one or a few characters between other text, one passage in 300 texts, and the same row twice."""
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(suffix_dedup, "MERGE_BYTES", 2 * group_bytes)
+    monkeypatch.setattr(suffix_dedup, "_COMPARED", 64)
+    rng = random.Random(9)
+
+    def own(n: int) -> str:
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    units = ["a", "ab", "\x00", "- = ", "abcdefg", own(33), own(60)]
+    texts = [own(rng.randint(0, 90)) + (u * 400)[: rng.randint(30, 900)] + own(rng.randint(0, 90)) for u in units * 6]
+    passage = own(70)
+    texts += [own(rng.randint(0, 40)) + passage + own(rng.randint(0, 60)) for _ in range(300)]
+    order = rng.sample(range(len(texts)), len(texts))
+    rows = [(i, texts[k]) for i, k in enumerate(order)]
+    twice = spark.createDataFrame(rows + rows[:40], "doc_id long, text string")
+    want = _without_repeats(rows)
+    found = suffix_dedup.remove_repeated_passages(twice).collect()
+    assert len(found) == len(rows) + 40
+    for r in found:
+        assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"]]
+
+
+def test_one_suffix_stands_for_a_run_of_equal_characters():
+    text = "x" * 300_000
+    texts = pa.table({"grp": [0, 0], "rank": [1, 2], "row_key": [1, 2], "text": [text, text + "y"]})
+    tags = np.unique(suffix_dedup.anchors(np.frombuffer(text.encode(), np.uint8))[1]) >> np.uint64(24)
+    side = pa.table({"row_key": pa.array([None], pa.int64()), "tags": [tags.astype("<u8").tobytes()]})
+    tracemalloc.start()
+    runs = suffix_dedup._runs_of_group(1)(texts, side)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert runs.nbytes < 20_000 and peak < 100 * len(text)
+
+
 def test_merge_keeps_order_and_prefixes():
     rng = random.Random(2)
     pad = suffix_dedup.PASSAGE

@@ -58,8 +58,9 @@ class VersionedTable:
     def read(self) -> DataFrame | None:
         """The newest published version, or None when nothing is published."""
         version = self.current_version()
-        if version is None:
-            return None
+        return None if version is None else self.read_version(version)
+
+    def read_version(self, version: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
     def write(self, df: DataFrame) -> str:
@@ -73,7 +74,7 @@ class VersionedTable:
         """Publish a written version and return its read-back."""
         marker = self.spark.createDataFrame([(version,)], "value string")
         marker.coalesce(1).write.mode("errorifexists").text(f"{self.root}/published/version={version}")
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+        return self.read_version(version)
 
     def publish(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new version, publish it, and return its read-back."""

@@ -76,7 +76,9 @@ def _linked(distinct: DataFrame, most_bits: int) -> DataFrame:
     lookups = entries.select(
         F.col("fingerprint").alias("other"), F.col("smallest").alias("src"), "key", F.explode(ball).alias("flip")
     ).select("other", "src", F.col("key").bitwiseXOR(F.col("flip")).alias("key"), (F.col("flip") != 0).alias("varied"))
-    met = entries.join(lookups, "key").where(F.col("varied") | (F.col("other") < F.col("fingerprint")))
+    # Spark takes the lookups for no larger than the table they come from and would send them all to
+    # every task, through the driver's memory. A merge join never does.
+    met = entries.join(lookups.hint("merge"), "key").where(F.col("varied") | (F.col("other") < F.col("fingerprint")))
     distance = F.bit_count(F.col("other").bitwiseXOR(F.col("fingerprint")))
     return met.where(distance.between(1, most_bits)).select("src", F.col("smallest").alias("dst"))
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.llm import edit_fingerprints, embedding_dedup, simhash, suffix_dedup
+from adpulse.session import stored_table
 
 
 def _groups(ids, linked) -> dict:
@@ -95,6 +96,12 @@ def test_fingerprints_in_any_half_are_linked(spark):
     assert [found[p] for p in signed] == [i - i % 2 if i // 2 % 4 < 3 else i for i in range(120)]
 
 
+def test_lookups_are_not_sent_whole_to_every_task(spark):
+    table = stored_table(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint", "id AS smallest"), "simhash")[0]
+    plan = simhash._linked(table, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _without_repeats(rows) -> dict:
     first: dict[bytes, int] = {}
     texts = {i: (t or "").encode() for i, t in rows}

@@ -30,20 +30,31 @@ def user_profiles(
     registry: DataFrame,
     stopwords: DataFrame,
     area_cache: DataFrame | None = None,
+    components: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """``(user_key, tag, weight)``: tag emissions of each user's rows.
 
     The six event families are always included; the business-area family is
-    added when ``area_cache`` is given.
+    added when ``area_cache`` is given. With ``components`` (``id``,
+    ``component``) rows count for the component of their user key instead, as
+    ``(component, tag, weight)``, and those without one are left out. Cells of
+    the same form in ``stored`` are added.
     """
     families = T.EVENT_FAMILIES + ((T.AREA,) if area_cache is not None else ())
+    rows, key = keyed_rows(log), "user_key"
+    if components is not None:
+        # Events are joined before tagging: a row is smaller than the cells of its ten or more tags.
+        rows, key = rows.join(components.select(F.col("id").alias("user_key"), "component"), "user_key"), "component"
     tagged = T.tag_events(
-        keyed_rows(log),
+        rows,
         families=families,
         registry=registry,
         stopwords=stopwords,
         area_cache=area_cache,
-        keep=("user_key",),
+        keep=(key,),
     )
-    return tagged.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
-
+    if stored is None:
+        return tagged.groupBy(key, "tag").agg(F.count(F.lit(1)).alias("weight"))
+    cells = tagged.withColumn("weight", F.lit(1).cast("long")).unionByName(stored.select(key, "tag", "weight"))
+    return cells.groupBy(key, "tag").agg(F.sum("weight").alias("weight"))

@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 
 from adpulse.functions.funnel import MEASURES
 from adpulse.operators import identity
-from adpulse.operators.profiles import user_profiles
 from adpulse.operators.reports import funnel_by_day_region
-from adpulse.plans.profiles import unified
+from adpulse.plans.profiles import PROFILE_LOOKUPS, unified
 from adpulse.plans.updates import DAY_REGION_SCHEMA, PERSON_SCHEMA, batch_name, refreshed_persons
 from adpulse.schema import AD_LOG_SCHEMA
 from adpulse.session import new_work_folder, stored_table
@@ -61,13 +60,13 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return found
 
 
-def _merged_profiles(old: DataFrame, persons: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored profiles under the persons' new names, plus the batch's, plus every ID as a tag of weight 0."""
-    renamed = persons.where(F.col("old_person").isNotNull()).select("old_person", F.col("person").alias("now")).distinct()
-    kept = old.join(renamed, F.col("person") == F.col("old_person")).select(F.col("now").alias("person"), "tag", "weight")
-    members = persons.select("id", F.col("person").alias("component"))
-    added = unified(batch, members).withColumnRenamed("component", "person")
-    return kept.unionByName(added).groupBy("person", "tag").agg(F.sum("weight").alias("weight"))
+def _renamed_profiles(old: DataFrame, persons: DataFrame) -> DataFrame:
+    """Stored profiles under the persons' new names, as ``(component, tag, weight)``."""
+    changed = persons.where(F.col("old_person") != F.col("person")).select("old_person", F.col("person").alias("now"))
+    # A stored table shows how few these are, so that the profiles are not shuffled for them.
+    names, _ = stored_table(changed.distinct(), "nightly")
+    named = old.join(names, F.col("person") == F.col("old_person"), "left")
+    return named.select(F.coalesce("now", "person").alias("component"), "tag", "weight")
 
 
 def nightly_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -89,16 +88,15 @@ def nightly_run(spark: SparkSession, data_dir: str, root: str | None = None) ->
         return stored["profiles"]
 
     tables = {kind: VersionedTable(spark, f"{root}/{kind}", schema) for kind, schema in STORED.items()}
-    lookups = [read_table(spark, data_dir, t) for t in ("app_registry", "stopwords", "area_cache")]
+    lookups = [read_table(spark, data_dir, t) for t in PROFILE_LOOKUPS]
     if taken:
         known = stored["persons"].select("id", "person")
-        report, profiles = stored["report"], stored["profiles"]
+        report = stored["report"]
     else:
         history = read_ad_log(spark, data_dir)
         components, _ = stored_table(identity.identity_components(history), "nightly")
         known = components.select("id", F.col("component").alias("person"))
         report = funnel_by_day_region(history)
-        profiles = unified(user_profiles(history, *lookups), components).withColumnRenamed("component", "person")
 
     written = {"log": tables["log"].write(typed_log(lines))}
     batch = tables["log"].read_version(written["log"])
@@ -109,7 +107,11 @@ def nightly_run(spark: SparkSession, data_dir: str, root: str | None = None) ->
     written["report"] = tables["report"].write(both.agg(*[F.sum(m).alias(m) for m in MEASURES]))
     written["persons"] = tables["persons"].write(refreshed_persons(known, identity.star_edges(batch)))
     persons = tables["persons"].read_version(written["persons"])
-    written["profiles"] = tables["profiles"].write(_merged_profiles(profiles, persons, user_profiles(batch, *lookups)))
+    # The first run tags the history and the batch in one pass; later runs add the batch to the stored profiles.
+    untagged = batch if taken else history.unionByName(batch)
+    kept = _renamed_profiles(stored["profiles"], persons) if taken else None
+    profiles = unified(untagged, persons.select("id", F.col("person").alias("component")), lookups, kept)
+    written["profiles"] = tables["profiles"].write(profiles.withColumnRenamed("component", "person"))
 
     this_run = (len(taken), name, *[written[kind] for kind in STORED])
     runs.publish(spark.createDataFrame([*[tuple(r) for r in taken], this_run], RUN_SCHEMA))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from adpulse.operators import audience, identity, stores
 from adpulse.operators import tags as T
 from adpulse.operators.profiles import user_profiles as build_profiles
 from adpulse.schema import DAILY_STORE_SCHEMA, TAG_STORE_SCHEMA
-from adpulse.session import new_work_folder
+from adpulse.session import new_work_folder, stored_table
 from adpulse.sources.dictionaries import app_dictionary, stopword_set
 from adpulse.sources.raw_log import read_log_text, typed_log
 from adpulse.sources.tables import read_ad_log, read_table
@@ -17,6 +19,7 @@ from adpulse.sources.text_files import read_app_dictionary_lines, read_stopwords
 from adpulse.sources.versioned import VersionedParts, VersionedTable
 
 DEFAULT_DAY = "2026-11-07"
+PROFILE_LOOKUPS = ("app_registry", "stopwords", "area_cache")
 
 
 def _tag_count_job(spark: SparkSession, data_dir: str, families, **lookups) -> DataFrame:
@@ -81,24 +84,26 @@ def user_profiles_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profiles(spark, data_dir, with_areas=True)
 
 
-def unified(profiles: DataFrame, components: DataFrame) -> DataFrame:
-    """Profiles merged per component, member IDs added as tags of weight 0.
+def unified(
+    log: DataFrame, components: DataFrame, lookups: Sequence[DataFrame], stored: DataFrame | None = None
+) -> DataFrame:
+    """Profiles of the log's rows per component, member IDs added as tags of weight 0.
 
-    Profiles are already one row per (user, tag), so the join carries profile
-    cells, not events; ``other`` has no component and drops out.
+    ``lookups`` are the app registry, the stopwords and the area cache. ``stored``
+    profiles of the components are added. All is summed at once, so each cell is
+    shuffled once; ``other`` has no component and drops out.
     """
-    merged = profiles.join(components.withColumnRenamed("id", "user_key"), "user_key").select(
-        "component", "tag", "weight"
-    )
-    members = components.select("component", F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight"))
-    return merged.unionByName(members).groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight"))
+    cells = components.select("component", F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight"))
+    if stored is not None:
+        cells = cells.unionByName(stored)
+    return build_profiles(log, *lookups, components=components, stored=cells)
 
 
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag weights per person: user profiles (with areas) merged over ID components."""
     log = read_ad_log(spark, data_dir)
-    components = identity.identity_components(log)
-    return unified(_profiles(spark, data_dir, with_areas=True), components)
+    components, _ = stored_table(identity.identity_components(log), "profiles")
+    return unified(log, components, [read_table(spark, data_dir, t) for t in PROFILE_LOOKUPS])
 
 
 def _write_day(table: VersionedParts, rows: DataFrame, day: str, initial: DataFrame | None = None) -> DataFrame:

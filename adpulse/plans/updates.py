@@ -65,15 +65,24 @@ def refreshed_persons(known: DataFrame, edges: DataFrame) -> DataFrame:
     to a known person gets the smallest known ID among them; people without one
     are named by their smallest device ID.
     """
-    links = known.select(F.col("id").alias("src"), F.col("person").alias("dst")).unionByName(edges.select("src", "dst"))
-    components = identity.connected_components(links)
+    # Only persons with an ID in the new links can change, so the others are not grouped again.
+    edges, _ = stored_table(edges.select("src", "dst"), "persons")
+    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     old = known.select("id", F.col("person").alias("old_person"))
-    labelled, _ = stored_table(components.join(old, "id", "left"), "persons")
-    # A stored table, so that the join below can split a component with very many IDs.
+    touched, _ = stored_table(old.join(linked, "id", "left_semi"), "persons")
+    links = touched.select(F.col("id").alias("src"), F.col("old_person").alias("dst")).unionByName(edges)
+    # A person's name is one of their IDs.
+    named = touched.unionByName(touched.select(F.col("old_person").alias("id"), "old_person")).distinct()
+    labelled, _ = stored_table(identity.connected_components(links).join(named, "id", "left"), "persons")
+    # Stored tables, so that the joins below can split a component with very many IDs.
     names, _ = stored_table(
         labelled.groupBy("component").agg(F.coalesce(F.min("old_person"), F.col("component")).alias("person")), "persons"
     )
-    return labelled.join(names, "component").select("id", "person", "old_person")
+    placed, _ = stored_table(labelled.join(names, "component").select("id", "person", "old_person"), "persons")
+    changed = placed.where(F.col("old_person") != F.col("person")).select("old_person", "person").distinct()
+    renamed = old.join(stored_table(changed, "persons")[0], "old_person", "left")
+    kept = renamed.select("id", F.coalesce("person", "old_person").alias("person"), "old_person")
+    return kept.unionByName(placed.where(F.col("old_person").isNull()))
 
 
 def person_id_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

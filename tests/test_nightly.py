@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from adpulse.plans import nightly, reports
-from adpulse.plans.profiles import unified_profiles
+from adpulse.plans.profiles import PROFILE_LOOKUPS, unified, unified_profiles
 from adpulse.sources.raw_log import typed_log
 from adpulse.sources.tables import read_ad_log, read_table
 from tests.helpers import assert_same_rows, rows_of
@@ -43,3 +43,21 @@ def test_profiles_and_report_are_those_of_both_logs(spark, scratch):
 
     assert_same_rows(nightly.nightly_run(spark, data, root), expected)
     assert stored["log"].count() == nightly.stored_tables(spark, root)["log"].count() == 4
+
+    # The next batch, made up as well, links 3 to 9 and adds to 1.
+    more = [raw_line(imei="9", mac="n", mediatype="1", **day), raw_line(imei="3", mac="n", **day), raw_line(imei="1", **day)]
+    lines = spark.createDataFrame([("g", i, v) for i, v in enumerate(more)], "src_file string, line_no long, value string")
+    lines.write.mode("overwrite").parquet(f"{data}/log_lines.parquet")
+    typed_log(lines).write.mode("append").parquet(f"{whole}/ad_log.parquet")
+    found = nightly.nightly_run(spark, data, root)
+    assert_same_rows(found, unified_profiles(spark, whole).withColumnRenamed("component", "person"))
+    assert {r["person"] for r in found.collect()} == {"IM: 1", "IM: 3"}
+
+
+def test_profile_cells_are_shuffled_once(spark, sf0001):
+    log = read_ad_log(spark, sf0001)
+    components = spark.createDataFrame([("a", "a")], "id string, component string")
+    lookups = [read_table(spark, sf0001, t) for t in PROFILE_LOOKUPS]
+    plan = unified(log, components, lookups)._jdf.queryExecution().executedPlan().toString()
+    by_tag = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "tag#" in line]
+    assert len(by_tag) == 1

@@ -112,7 +112,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits:
 
     Of rows with the same id one stays. Rows without an id all stay, as no group is named by them.
     """
-    found = near_duplicates(docs.select("doc_id", "text"), words, most_bits)
-    firsts = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    printed, _ = stored_table(fingerprints(docs, ["doc_id"], words), "simhash")
+    # A group is named by the smallest id in it, so the names are the ids to keep.
+    firsts = group_fingerprints(printed, most_bits).select(F.col("component_id").alias("doc_id")).distinct()
+    # There may be nearly as many as documents: a merge join keeps them out of the driver's memory.
+    named = docs.join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))

@@ -102,6 +102,12 @@ def test_lookups_are_not_sent_whole_to_every_task(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_ids_to_keep_are_not_sent_whole_to_every_task(spark):
+    table = stored_table(spark.range(1000).selectExpr("id AS doc_id", "hex(xxhash64(id)) AS text"), "simhash")[0]
+    plan = simhash.drop_near_duplicates(table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _without_repeats(rows) -> dict:
     first: dict[bytes, int] = {}
     texts = {i: (t or "").encode() for i, t in rows}

@@ -4,7 +4,9 @@ Every task counts phrases in a shallow trie over the leading words whose leaves
 are hash tables of the rest. A leaf that grows large bursts into a node with
 smaller leaves, and when the trie is full its largest subtrees are written out as
 sorted runs. The runs are stored and then merged by ranges of the sorted phrases,
-so a word that very many phrases start with is spread over several ranges.
+so a word that very many phrases start with is spread over several ranges. There are
+as many tasks as cores: one for each part of the input would write the same phrases
+again for every part.
 
 Only what can reach the least count is kept: all words of a frequent phrase, and all
 pairs and triples of neighbours in it, are frequent themselves. They are counted
@@ -93,24 +95,24 @@ class BitMap:
 
 
 class WordNumbers(dict):
-    """Numbers for the words of one language that may be frequent; all others are 0."""
+    """Numbers for the words of one language that may be frequent; all others are 0 and not remembered."""
 
     def __init__(self, lang: str, frequent: BitMap):
         self.seed = xxhash.xxh64_intdigest(lang.encode(), _SEED)
-        self.frequent = frequent
+        self.frequent = memoryview(frequent.bits)
+        self.size = int(frequent.size)
         self.words: list[bytes] = [b""]
         self.hashes = array("Q", [0])
         self[_BREAK] = 0
 
     def __missing__(self, word: bytes) -> int:
         hashed = xxhash.xxh64_intdigest(word, self.seed)
-        number = 0
-        at = hashed % int(self.frequent.size)
-        if self.frequent.bits[at >> 3] >> (at & 7) & 1:
-            number = len(self.words)
-            self.words.append(word)
-            self.hashes.append(hashed)
-        self[word] = number
+        at = hashed % self.size
+        if not self.frequent[at >> 3] >> (at & 7) & 1:
+            return 0
+        number = self[word] = len(self.words)
+        self.words.append(word)
+        self.hashes.append(hashed)
         return number
 
     def sequences(self, numbered: np.ndarray, maps: list[BitMap]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -297,7 +299,9 @@ def _phrase_runs(docs: DataFrame, words: BitMap, maps: list[BitMap]) -> DataFram
         for lang in tries:
             yield from runs(lang)
 
-    return _languages(docs).mapInArrow(count, "lang string, phrase string, n long")
+    # Each task writes its own count of a phrase, so their number must not grow with the input.
+    dealt = _languages(docs).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(count, "lang string, phrase string, n long")
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, map_bits: int = MAP_BITS) -> tuple[DataFrame, DataFrame]:

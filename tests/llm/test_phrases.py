@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from adpulse.llm.phrases import PhraseTrie, collocations
+from adpulse.llm.phrases import BitMap, PhraseTrie, WordNumbers, _phrase_runs, collocations
 
 
 def expected(rows, least, listed=2000):
@@ -86,3 +87,22 @@ def test_trie_counts_after_bursts_and_spills():
     for found in trie.take():
         spilled.update(found)
     assert spilled == counts and trie.size == 0
+
+
+def test_written_counts_do_not_grow_with_the_parts_of_the_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([("one two three", "en")] * 40 * cores, "text string, lang string").repartition(4 * cores)
+    everything = BitMap(np.full(1 << 10, 255, np.uint8))
+    counts = {}
+    for _, phrase, n in _phrase_runs(docs, everything, [everything, everything]).collect():
+        counts.setdefault(phrase, []).append(n)
+    assert {phrase: sum(n) for phrase, n in counts.items()} == dict.fromkeys(
+        ("one two", "two three", "one two three"), 40 * cores
+    )
+    assert max(map(len, counts.values())) <= cores
+
+
+def test_rare_words_are_not_remembered():
+    numbers = WordNumbers("en", BitMap(np.zeros(1 << 10, np.uint8)))
+    before = len(numbers)
+    assert numbers[b"rare"] == 0 and len(numbers) == before

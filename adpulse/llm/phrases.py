@@ -81,7 +81,7 @@ class BitMap:
 
     @classmethod
     def of(cls, hashes: DataFrame, bits: int) -> BitMap:
-        """Of the LONG column ``hash``. The driver receives the map, whatever the number of hashes."""
+        """Of the INT or LONG column ``hash``. The driver receives the map, whatever the number of hashes."""
         # The functions for bitmaps count positions from 1.
         at = F.col("hash").bitwiseAND(bits - 1) + 1
         parts = hashes.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
@@ -233,27 +233,32 @@ def _numbered(
 
 
 def _count_sequences(docs: DataFrame, words: BitMap, maps: list[BitMap]) -> DataFrame:
-    """``(hash, n)`` for sequences of one more word than ``maps`` tell of, all parts of which may be frequent."""
+    """``(hash, n)`` for sequences of one more word than ``maps`` tell of, all parts of which may be frequent.
+
+    Only the lower half of a hash is counted by. The maps use fewer bits still, and nearly every row of
+    the shuffle is a hash of its own that does not compress. Sequences that share a hash are counted
+    together, so one too many may pass but none is lost.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, WordNumbers] = {}
-        held, size = [np.zeros(0, np.uint64)], 0
+        held, size = [np.zeros(0, np.uint32)], 0
 
         def rows() -> pa.RecordBatch:
             hashes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int32)), pa.array(n)], ["hash", "n"])
 
         for lang, text in _texts(batches):
             for numbers, found in _numbered(lang, text, known, words):
                 *_, (may, hashes) = numbers.sequences(found, maps)
-                held.append(hashes[may])
+                held.append(hashes[may].astype(np.uint32))
                 size += len(held[-1])
             if size > _SLICE:
                 yield rows()
                 held, size = held[:1], 0
         yield rows()
 
-    found = _languages(docs).mapInArrow(count, "hash long, n long")
+    found = _languages(docs).mapInArrow(count, "hash int, n long")
     return found.groupBy("hash").agg(F.sum("n").alias("n"))
 
 

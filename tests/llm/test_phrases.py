@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from adpulse.llm.phrases import BitMap, PhraseTrie, WordNumbers, _phrase_runs, collocations
+from adpulse.llm.phrases import BitMap, PhraseTrie, WordNumbers, _count_sequences, _phrase_runs, collocations
 
 
 def expected(rows, least, listed=2000):
@@ -102,6 +102,18 @@ def test_written_counts_do_not_grow_with_the_parts_of_the_input(spark):
     assert max(map(len, counts.values())) <= cores
 
 
+def test_sequences_are_counted_by_short_hashes_that_their_map_finds(spark):
+    docs = spark.createDataFrame([("one two three", "en"), ("one two", "en"), (None, None)], "text string, lang string")
+    everything = BitMap(np.full(1 << 10, 255, np.uint8))
+    pairs = _count_sequences(docs, everything, [])
+    assert pairs.schema["hash"].dataType.simpleString() == "int"
+    assert sorted(n for _, n in pairs.collect()) == [1, 2]
+    numbers = WordNumbers("en", everything)
+    found = np.array([numbers[word] for word in (b"one", b"two", b"three")])
+    _, hashes = next(numbers.sequences(found, []))
+    assert BitMap.of(pairs, 1 << 20)[hashes].all()
+
+
 def test_rare_words_are_not_remembered():
     numbers = WordNumbers("en", BitMap(np.zeros(1 << 10, np.uint8)))
     before = len(numbers)

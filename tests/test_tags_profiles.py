@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import not_blank, utf16_length
 from adpulse.operators import tags as T
-from adpulse.operators.profiles import user_profiles
+from adpulse.operators.profiles import events_of_users, keyed_rows, user_profiles
 from adpulse.sources.dictionaries import app_dictionary, stopword_set
 from tests.rows import ad_rows
 
@@ -112,6 +112,27 @@ def test_profile_weights_sum_repeats_and_other_user(spark):
     assert got == {("IM: u1", "ZPP"): 2, ("other", "ZPP"): 1}
 
 
+def test_profiles_shuffle_events_instead_of_their_tags(spark):
+    log = ad_rows(spark, {"imei": "u1", "keywords": "abc|abd"}, {"imei": "u2"})
+    plan = user_profiles(log, _registry(spark), _stopwords(spark), task_events=1)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("hashpartitioning(user_key" in line for line in shuffles)
+    assert not any(", tag#" in line for line in shuffles)
+
+
+def test_frequent_users_have_the_same_profiles(spark):
+    # All devices are made up for the test.
+    events = [{"imei": f"u{i % 7}" if i % 2 else "busy", "provincename": f"P{i % 3}", "keywords": "abc|abc|abd"} for i in range(60)]
+    odd = [{"mac": " "}, {"mac": " "}, {"imei": None, "mac": "m", "keywords": None, "appname": None}, {"imei": None}, {}]
+    log = ad_rows(spark, *events, *odd, *odd)
+    assert events_of_users(keyed_rows(log), 20) == (66, ["IM: busy"])
+    lookups = _registry(spark), _stopwords(spark, ["abd", None])
+    found = [sorted(map(tuple, user_profiles(log, *lookups, task_events=n).collect())) for n in (1, 3, 20, 1000)]
+    assert found[0] == found[1] == found[2] == found[3]
+    assert ("IM: busy", "Kabc", 60) in found[0] and ("other", "D00010004", 4) in found[0]
+    assert user_profiles(log.limit(0), *lookups).collect() == []
+
+
 def test_app_dictionary_rules(spark):
     lines = spark.createDataFrame(
         [

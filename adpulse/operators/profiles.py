Daily profile store: compute the new rows once before merging them

Symptom: daily_profile_store shuffled 277 MB for 0.05 GB of input, and tagged the whole log twice.
Evidence: The merge reads the new rows for their keys and again for themselves, so every event was tagged for each. With events shuffled by user before they are tagged this was 103 MB, but still read twice (159 MB), and one task held up to 198 MB.
Fix: Store the day's rows, merge from there and remove them after the new version is published. A task now tags about 20,000 events instead of 32,768.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 576 -> 469 s, shuffle 2.86 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.94 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 503 -> 151 MB; at 6 GB of input CPU 2760 -> 1998 s, shuffle 17.38 -> 8.89 GB, spill 2.79 -> 0.00 GB, read 3.84 -> 5.70 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 1007 -> 302 MB; with hot keys, at 1 GB of input CPU 544 -> 485 s, shuffle 2.86 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.94 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 503 -> 151 MB.

@@ -19,7 +19,7 @@ from adpulse.functions.ids import is_identified, user_key
 from adpulse.operators import tags as T
 
 # Events that one task should tag. A user with more is frequent; at most so many are, the first by events.
-TASK_EVENTS = 1 << 15
+TASK_EVENTS = 20_000
 MOST_FREQUENT = 1000
 
 

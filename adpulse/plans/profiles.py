@@ -11,7 +11,7 @@ from adpulse.operators import audience, identity, stores
 from adpulse.operators import tags as T
 from adpulse.operators.profiles import user_profiles as build_profiles
 from adpulse.schema import DAILY_STORE_SCHEMA, TAG_STORE_SCHEMA
-from adpulse.session import new_work_folder, stored_table
+from adpulse.session import new_work_folder, remove_stored_table, stored_table
 from adpulse.sources.dictionaries import app_dictionary, stopword_set
 from adpulse.sources.raw_log import read_log_text, typed_log
 from adpulse.sources.tables import read_ad_log, read_table
@@ -111,8 +111,13 @@ def _write_day(table: VersionedParts, rows: DataFrame, day: str, initial: DataFr
     first run also writes the ``initial`` store."""
     current = table.read()
     current = initial if current is None else current.where(F.col("day") == day)
-    merged = rows if current is None else stores.merge_daily(current, rows)
-    return table.publish(merged).select("user_key", "day", "tags")
+    if current is None:
+        return table.publish(rows).select("user_key", "day", "tags")
+    # The upsert reads the new rows twice, for their keys and for themselves, so they are computed first.
+    new, path = stored_table(rows, "daily_rows")
+    published = table.publish(stores.merge_daily(current, new)).select("user_key", "day", "tags")
+    remove_stored_table(table.spark, path)
+    return published
 
 
 def unified_daily_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, root: str | None = None) -> DataFrame:

@@ -55,6 +55,24 @@ def test_daily_store_upserts_one_day_and_is_partitioned(spark, sf0001, scratch):
     assert before <= after and {Path(f).parent.name for f, _ in after - before} == {f"day={day}"}
 
 
+def test_daily_upsert_computes_the_new_rows_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        computed.add(1)
+        return row
+
+    new = [("u", "d1", "a,2"), (None, "d1", "b,1"), ("other", "d1", "c,3")]
+    columns = "user_key string, day string, tags string"
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(new, 2).map(seen), columns)
+    stored = [("u", "d1", "a,1"), ("u", "d2", "a,1"), ("v", "d1", "x,1"), ("v", "d1", "x,1"), (None, "d1", "z,9")]
+    table = VersionedParts(spark, os.path.join(scratch, "once"), DAILY_STORE_SCHEMA, "day")
+    got = profiles._write_day(table, rows, "d1", spark.createDataFrame(stored, columns))
+    kept = [("u", "d2", "a,1"), ("v", "d1", "x,1"), (None, "d1", "z,9")]
+    assert Counter(map(tuple, got.collect())) == Counter([*new, *kept])
+    assert computed.value == len(new)
+
+
 def test_expand_inverts_daily_strings(spark, sf0001, scratch):
     day = "2030-01-01"
     written = profiles.daily_profile_store(spark, sf0001, day=day, root=os.path.join(scratch, "d"))
